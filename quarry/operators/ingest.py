@@ -7,6 +7,9 @@ two passes over the lines and never moves a file's lines to one task:
 1. an aggregation per upload (partial aggregation before the shuffle, so a huge file costs no more
    than a small one) finds each upload's header and line counts;
 2. a map-only pass joins every line with its file's header and builds the record.
+
+Publish (or checkpoint) the records before typing them: in one fused plan the optimizer may push a
+failing cast of a typed column into the header join, ahead of the test that drops header lines.
 """
 
 from __future__ import annotations
