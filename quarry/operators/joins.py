@@ -21,3 +21,16 @@ def join_side_table(big: DataFrame, side: DataFrame, on: list[str], max_broadcas
     if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         side = F.broadcast(side)
     return big.join(side, on)
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A small source (one Parquet row group, one gzip file) is read by a single task, which would
+    then also do all the CPU-heavy parsing and casting. Large inputs already have many partitions
+    and are returned unchanged, so this never adds a shuffle of big data.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -46,9 +46,9 @@ def write_summaries(store: TableStore) -> DataFrame:
     three tables are cut from it.
     """
     combined = summaries.charge_summaries(store.read(CLEAN_TABLE)).checkpoint(eager=True)
-    for label in SUMMARY_ORDER:
-        table = summaries.INSURANCE_SUMMARIES[label][0]
-        store.replace(table, summaries.split_summary(combined, label))
+    store.replace_all(
+        {summaries.INSURANCE_SUMMARIES[label][0]: summaries.split_summary(combined, label) for label in SUMMARY_ORDER}
+    )
     return combined
 
 

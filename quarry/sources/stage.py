@@ -24,7 +24,9 @@ MAX_FIELD_CHARS = 16_777_216
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored line table (Parquet) with the columns of LINE_COLUMNS."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    from quarry.operators.joins import ensure_parallelism
+
+    return ensure_parallelism(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def dataset_of(path_col: str = "path"):

@@ -32,6 +32,11 @@ CATALOG_SCHEMA = StructType(
 )
 
 
+# Versions this process published, by (root, table). With one writer per table the writer always
+# knows the newest version; tables written elsewhere are looked up in the catalog.
+_PUBLISHED: dict[tuple[str, str], "Version"] = {}
+
+
 @dataclass(frozen=True)
 class Version:
     table_name: str
@@ -51,6 +56,9 @@ class TableStore:
     # -- reading -----------------------------------------------------------------------------
     def current(self, name: str) -> Version | None:
         """The newest published version of a table, or None if it was never created."""
+        known = _PUBLISHED.get((self.root, name))
+        if known is not None:
+            return known
         try:
             catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_dir)
         except AnalysisException:
@@ -81,8 +89,14 @@ class TableStore:
         return seq, folder
 
     def _publish(self, name: str, seq: int, data_dirs: list[str], schema: StructType) -> None:
-        entry = self.spark.createDataFrame([(name, seq, data_dirs, schema.json())], CATALOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.catalog_dir)
+        self._publish_all([(name, seq, data_dirs, schema)])
+
+    def _publish_all(self, entries: list[tuple[str, int, list[str], StructType]]) -> None:
+        """Publish several versions with one catalog append: readers see all of them or none."""
+        rows = [(name, seq, dirs, schema.json()) for name, seq, dirs, schema in entries]
+        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.catalog_dir)
+        for name, seq, dirs, schema in entries:
+            _PUBLISHED[(self.root, name)] = Version(name, seq, tuple(dirs), schema)
 
     def create(self, name: str, schema: StructType) -> None:
         """CREATE OR REPLACE TABLE: an empty table with this schema; old rows and schema are gone."""
@@ -94,6 +108,14 @@ class TableStore:
         self._publish(name, seq, [folder], df.schema)
         return self.read(name)
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables and publish them together, once every one is written."""
+        entries = []
+        for name, df in tables.items():
+            seq, folder = self._write_data(name, df)
+            entries.append((name, seq, [folder], df.schema))
+        self._publish_all(entries)
+
     def _conform(self, name: str, df: DataFrame, by: str, columns: list[str] | None) -> tuple[DataFrame, Version]:
         version = self.current(name)
         if version is None:

@@ -26,5 +26,8 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a source folder, ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table of a source folder, ``<source_dir>/<name>.parquet``, spread over the
+    cluster's cores when it is too small to be split by the scan itself."""
+    from quarry.operators.joins import ensure_parallelism
+
+    return ensure_parallelism(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
