@@ -2,11 +2,14 @@
 
 A file's header is its first non-blank line (by ``line_no``, after dropping a trailing CR); every
 later non-blank line is one record. Only the latest upload of each path is read. The work runs in
-two passes over the lines and never moves a file's lines to one task:
+three scans of the lines and never moves a file's lines to one task:
 
-1. an aggregation per upload (partial aggregation before the shuffle, so a huge file costs no more
-   than a small one) finds each upload's header and line counts;
-2. a map-only pass joins every line with its file's header and builds the record.
+1. a hash aggregation per upload (partial aggregation before the shuffle, so a huge file costs no
+   more than a small one) finds each upload's line counts and header line number;
+2. a map-only join with that small table picks each upload's header text;
+3. a map-only pass joins every line with its file's parsed header and builds the record.
+
+The small per-upload tables are checkpointed and broadcast only when counted below a bound.
 
 Publish (or checkpoint) the records before typing them: in one fused plan the optimizer may push a
 failing cast of a typed column into the header join, ahead of the test that drops header lines.
@@ -29,15 +32,28 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
 
 
 def upload_stats(lines: DataFrame) -> DataFrame:
-    """One row per upload (path, staged_at): line counts and its header line."""
+    """One row per upload (path, staged_at): line counts and the line number of its header.
+
+    Only fixed-width values are aggregated, so Spark uses a hash aggregate with partial
+    aggregation before the shuffle; no line is sorted or moved.
+    """
     p = prepared_lines(lines)
-    header_no = F.when(~F.col("blank"), F.col("line_no"))
     return p.groupBy("path", "staged_at").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("blank"), True)).alias("n_blank"),
-        F.min(header_no).alias("header_line_no"),
-        F.min_by(F.when(~F.col("blank"), F.col("text")), header_no).alias("header_text"),
+        F.min(F.when(~F.col("blank"), F.col("line_no"))).alias("header_line_no"),
+    )
+
+
+def with_header_text(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add each file's header text, picked from the lines by (path, staged_at, header_line_no)."""
+    keyed = files.where(F.col("header_line_no").isNotNull())
+    picked = join_side_table(
+        prepared_lines(lines).select("path", "staged_at", F.col("line_no").alias("header_line_no"), F.col("text").alias("header_text")),
+        keyed,
+        ["path", "staged_at", "header_line_no"],
     )
+    return picked
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
@@ -67,12 +83,13 @@ def file_headers(
     last occurrence of each name). Header-less (all blank) files are left out. With
     ``latest_only`` false every upload of a path is kept, each read by its own header.
     """
-    files = upload_stats(lines.where(matches_dataset(datasets, pattern)))
+    matching = lines.where(matches_dataset(datasets, pattern))
+    files = upload_stats(matching)
     if latest_only:
         files = latest_uploads(files)
     names = csv.header_names(F.col("header_text"), delimiter, quote)
     return (
-        files.where(F.col("header_line_no").isNotNull())
+        with_header_text(matching, files.select("path", "staged_at", "header_line_no"))
         .withColumn("names", names)
         .select("path", "staged_at", "header_line_no", "names", csv.last_positions(F.col("names")).alias("positions"))
     )

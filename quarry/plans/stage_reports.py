@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, MapType, StringType, Struct
 
 from quarry.functions import csv
 from quarry.operators import ingest, typed
-from quarry.sources.stage import DATASETS, DEFAULT_PATTERN, MAX_FIELD_CHARS, dataset_of, matches_dataset, read_line_table
+from quarry.sources.stage import DATASETS, DEFAULT_PATTERN, LINE_COLUMNS, MAX_FIELD_CHARS, dataset_of, matches_dataset, read_line_table
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,20 +167,22 @@ def _partition_parser(delimiter: str, quote: str):
 def parse_by_partition(lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, partitions: int | None = None, delimiter: str = ",", quote: str = '"') -> DataFrame:
     """Records of the files a load reads, with each scan partition's first line as header.
 
-    The scan is hash-partitioned by path (whole files per partition, each file's lines in order),
-    so the first file of a partition supplies the header and later files' header lines become
-    data, just as a table function that keeps its header per partition would behave. This is a
-    per-partition stateful scan, hence the Arrow-batched ``mapInPandas``.
+    By default the partitions are the scan's own splits, sorted by path and line number inside each
+    split, so no data moves and a large file spread over several splits gets a "header" per split,
+    just as a table function that keeps its header per partition behaves when a file is not read
+    in one piece. With ``partitions`` set, whole files are hash-partitioned into that many groups
+    instead. Per-partition state needs an iterator over the partition, hence ``mapInPandas``.
     """
     files = ingest.latest_uploads(ingest.upload_stats(lines.where(matches_dataset(datasets, pattern)))).select("path", "staged_at")
-    scan = lines.where(matches_dataset(datasets, pattern)).join(files, ["path", "staged_at"]).select("path", "line_no", "line")
-    scan = (scan.repartition(partitions, "path") if partitions else scan.repartition("path")).sortWithinPartitions("path", "line_no")
-    return scan.mapInPandas(_partition_parser(delimiter, quote), PARTITION_PARSE_SCHEMA)
+    scan = ingest.join_side_table(lines.where(matches_dataset(datasets, pattern)), files, ["path", "staged_at"]).select("path", "line_no", "line")
+    if partitions:
+        scan = scan.repartition(partitions, "path")
+    return scan.sortWithinPartitions("path", "line_no").mapInPandas(_partition_parser(delimiter, quote), PARTITION_PARSE_SCHEMA)
 
 
 def partition_header_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse each dataset's scan with a header per scan partition."""
-    lines = _lines(spark, source_dir)
+    """Parse each dataset's scan with a header per scan partition (the table's own splits)."""
+    lines = spark.read.parquet(f"{source_dir.rstrip('/')}/stage_lines.parquet").select(*LINE_COLUMNS)
     out = None
     for dataset in DATASETS:
         part = parse_by_partition(lines, [dataset])

@@ -2,7 +2,7 @@
 
 Each write goes to a new folder ``<root>/<table>/v<seq>-<id>``. Only after the write succeeded is
 the version published, by appending one row to the catalog ``<root>/_catalog`` (an append-only
-Parquet table). Readers always take the newest published version, so a failed refresh leaves the
+Parquet table partitioned by table name, so a lookup lists only that table's entries). Readers always take the newest published version, so a failed refresh leaves the
 previous table readable and a reader never sees a half-written one. A version is a list of data
 folders plus the schema, which makes append (insert without truncate) a metadata operation and lets
 an emptied table keep its schema. One writer per table is assumed.
@@ -31,6 +31,7 @@ CATALOG_SCHEMA = StructType(
     ]
 )
 
+ENTRY_SCHEMA = StructType([f for f in CATALOG_SCHEMA.fields if f.name != "table_name"])
 
 # Versions this process published, by (root, table). With one writer per table the writer always
 # knows the newest version; tables written elsewhere are looked up in the catalog.
@@ -60,10 +61,10 @@ class TableStore:
         if known is not None:
             return known
         try:
-            catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_dir)
+            catalog = self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.catalog_dir}/table_name={name}")
         except AnalysisException:
             return None
-        rows = catalog.where(F.col("table_name") == name).orderBy(F.col("seq").desc()).limit(1).collect()
+        rows = catalog.orderBy(F.col("seq").desc()).limit(1).collect()
         if not rows:
             return None
         row = rows[0]
@@ -92,9 +93,10 @@ class TableStore:
         self._publish_all([(name, seq, data_dirs, schema)])
 
     def _publish_all(self, entries: list[tuple[str, int, list[str], StructType]]) -> None:
-        """Publish several versions with one catalog append: readers see all of them or none."""
+        """Publish several versions with one small catalog append, after all their data is written."""
         rows = [(name, seq, dirs, schema.json()) for name, seq, dirs, schema in entries]
-        self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.catalog_dir)
+        entry = self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
+        entry.write.mode("append").partitionBy("table_name").parquet(self.catalog_dir)
         for name, seq, dirs, schema in entries:
             _PUBLISHED[(self.root, name)] = Version(name, seq, tuple(dirs), schema)
 
