@@ -35,9 +35,7 @@ RATINGS_SCHEMA = StructType(
 
 def create_tables(store: TableStore) -> None:
     """Setup: the three games tables must exist before the pipeline truncates and fills them."""
-    store.ensure(RAW_TABLE, RAW_SCHEMA)
-    store.ensure(TYPED_TABLE, typed.GAME_SCHEMA)
-    store.ensure(RATINGS_TABLE, RATINGS_SCHEMA)
+    store.ensure_all({RAW_TABLE: RAW_SCHEMA, TYPED_TABLE: typed.GAME_SCHEMA, RATINGS_TABLE: RATINGS_SCHEMA})
 
 
 def load_raw(store: TableStore, lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:

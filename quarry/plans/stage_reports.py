@@ -108,6 +108,18 @@ def key_fill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return present.join(totals, "dataset").select("dataset", "key", "n_present", "n_records")
 
 
+def late_upload_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files a load reads that landed after the batch date in their path, or whose path date is
+    not a calendar date: dataset, path, path_date, staged_at, delay_days (NULL for a bad date)."""
+    files = ingest.stage_scan(_lines(spark, source_dir))
+    parts = F.split(F.col("path"), "/")
+    text = F.concat_ws("-", F.get(parts, 1), F.get(parts, 2), F.get(parts, 3))
+    dated = files.select(
+        "dataset", "path", F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).alias("path_date"), "staged_at"
+    ).withColumn("delay_days", F.datediff(F.to_date("staged_at"), F.col("path_date")))
+    return dated.where(F.col("path_date").isNull() | (F.col("delay_days") > 0))
+
+
 # -- compatibility parse: the header is the first line of each scan partition ---------------------
 PARTITION_PARSE_SCHEMA = StructType(
     [
@@ -203,6 +215,14 @@ u AS (
 l AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY staged_at DESC) AS rn FROM u)
 """
 STAGE_SCAN_SQL = _LATEST_UPLOADS + "SELECT split_part(path, '/', 1) AS dataset, path, staged_at, n_lines, n_blank FROM l WHERE rn = 1"
+LATE_UPLOAD_REPORT_SQL = _LATEST_UPLOADS + r""",
+d AS (
+  SELECT split_part(path, '/', 1) AS dataset, path,
+         CAST(try_strptime(split_part(path, '/', 2) || '-' || split_part(path, '/', 3) || '-' || split_part(path, '/', 4), '%Y-%m-%d') AS DATE) AS path_date,
+         staged_at
+  FROM l WHERE rn = 1)
+SELECT dataset, path, path_date, staged_at, CAST(CAST(staged_at AS DATE) - path_date AS INTEGER) AS delay_days
+FROM d WHERE path_date IS NULL OR CAST(staged_at AS DATE) > path_date"""
 STAGED_UPLOAD_VERSIONS_SQL = """
 WITH u AS (SELECT path, staged_at, count(*) AS n_lines FROM stage_lines GROUP BY path, staged_at),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY path ORDER BY staged_at) AS INTEGER) AS version,

@@ -175,6 +175,11 @@ class TableStore:
 
     def ensure(self, name: str, schema: StructType) -> None:
         """Create the table empty if it does not exist yet (setup step of a pipeline)."""
-        if not self.exists(name):
-            self.create(name, schema)
+        self.ensure_all({name: schema})
+
+    def ensure_all(self, schemas: dict[str, StructType]) -> None:
+        """Create every missing table empty, with one catalog append."""
+        missing = [(name, time.time_ns(), [], schema) for name, schema in schemas.items() if not self.exists(name)]
+        if missing:
+            self._publish_all(missing)
 

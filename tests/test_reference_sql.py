@@ -36,6 +36,7 @@ CASES = [
     (games.game_cast_check, games.GAME_CAST_CHECK_SQL),
     (stage_reports.stage_scan, stage_reports.STAGE_SCAN_SQL),
     (stage_reports.staged_upload_versions, stage_reports.STAGED_UPLOAD_VERSIONS_SQL),
+    (stage_reports.late_upload_report, stage_reports.LATE_UPLOAD_REPORT_SQL),
 ]
 
 
