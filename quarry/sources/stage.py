@@ -10,10 +10,14 @@ files themselves (``read_stage_files``). ``stage_csv`` writes a dataset into a s
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import TableStore
+
 DEFAULT_PATTERN = r".*\.csv\.gz"
 DATASETS = ("insurance", "steam")
 LINE_COLUMNS = ("path", "staged_at", "line_no", "line")
@@ -46,14 +50,23 @@ def matches_dataset(datasets: tuple[str, ...] | list[str], pattern: str = DEFAUL
     return prefix & F.col("path").rlike(f"^(?:{pattern})$")
 
 
+def current_staging(spark: SparkSession, stage_root: str, dataset: str) -> str | None:
+    """Folder of the dataset's latest ``stage_csv`` staging, or None if it was never staged that way."""
+    store = TableStore(spark, f"{stage_root.rstrip('/')}/_stagings")
+    if not store.exists(dataset):
+        return None
+    return store.read(dataset).first()["folder"]
+
+
 def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Read the files of one dataset folder of a stage into a line table.
 
-    ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
+    When the dataset was staged by ``stage_csv``, only its current staging is read; otherwise every
+    file under ``<stage_root>/<dataset>/``. ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
     file is split over several tasks: each split's line count is summed over the splits before it,
     a small per-split table that is joined back.
     """
-    folder = f"{stage_root.rstrip('/')}/{dataset}"
+    folder = current_staging(spark, stage_root, dataset) or f"{stage_root.rstrip('/')}/{dataset}"
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
@@ -91,9 +104,11 @@ def stage_csv(
 
     Values are written exactly (no trimming); NULL becomes an empty field; quotes are doubled.
     A value holding a line break is refused, because a staged record must fit on one line.
-    Staging a dataset again replaces its files. The output is spread over at least ``min_files``
-    files of at most ``rows_per_file`` rows, so loads of it read in parallel (gzip cannot be split).
-    Returns the dataset folder.
+    Each staging is written to a new folder ``<stage_root>/<dataset>/staged-<seq>-<id>/`` and then
+    published as the dataset's current staging, so staging again replaces the files a load reads
+    without deleting anything, and a failed staging leaves the previous one in place. The output is
+    spread over at least ``min_files`` files of at most ``rows_per_file`` rows, so loads of it read
+    in parallel (gzip cannot be split). Returns the new folder.
     """
     checked = df.select(
         [
@@ -105,9 +120,10 @@ def stage_csv(
     )
     if checked.rdd.getNumPartitions() < min_files:
         checked = checked.repartition(min_files)
-    folder = f"{stage_root.rstrip('/')}/{dataset}"
+    root = stage_root.rstrip("/")
+    folder = f"{root}/{dataset}/staged-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
     (
-        checked.write.mode("overwrite")
+        checked.write.mode("errorifexists")
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
@@ -119,4 +135,6 @@ def stage_csv(
         .option("maxRecordsPerFile", rows_per_file)
         .csv(folder)
     )
+    spark = df.sparkSession
+    TableStore(spark, f"{root}/_stagings").replace(dataset, spark.createDataFrame([(folder,)], "folder string"))
     return folder
