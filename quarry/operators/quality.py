@@ -17,7 +17,7 @@ def row_counts(tables: list[tuple[str, DataFrame]], label: str = "table_name") -
 def check_not_empty(counts: DataFrame, order: list[str], label: str = "table_name") -> DataFrame:
     """Raise ValueError naming the first empty table in ``order``; returns the counts otherwise.
 
-    Only one small row per table reaches the driver.
+    Only one small row per table reaches the Spark driver.
     """
     found = {r[label]: r["row_count"] for r in counts.collect()}
     for name in order:

@@ -170,7 +170,7 @@ def game_cast_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed.bad_numbers(_games(spark, source_dir), typed.GAME_COLUMNS, ["load_file", "load_line", "loaded_at"])
 
 
-# -- reference SQL (DuckDB dialect) over the source table game_records ---------------------------
+# -- equivalent SQL (DuckDB dialect) over the source table game_records ---------------------------
 # Each statement states what the job of the same name returns; tests compare the two.
 _TYPED_GAMES = """
 WITH typed AS (

@@ -256,7 +256,7 @@ def stage_csv_write(spark: SparkSession, source_dir: str, root: str | None = Non
     return typed.policy_text(records)
 
 
-# -- reference SQL (DuckDB dialect) over the source table policy_records ------------------------
+# -- equivalent SQL (DuckDB dialect) over the source table policy_records ------------------------
 # Each statement states what the job of the same name returns; tests compare the two.
 _TYPED_POLICIES = """
 WITH typed AS (

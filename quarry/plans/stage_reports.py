@@ -202,7 +202,7 @@ def partition_header_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-# -- reference SQL (DuckDB dialect) over the source table stage_lines ----------------------------
+# -- equivalent SQL (DuckDB dialect) over the source table stage_lines ----------------------------
 # Only the reports that need no CSV parsing have one; tests compare each with its job.
 _LATEST_UPLOADS = r"""
 WITH m AS (

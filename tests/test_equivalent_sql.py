@@ -1,4 +1,4 @@
-"""Jobs over policy_records, game_records and stage_lines against their reference SQL in DuckDB."""
+"""Jobs over policy_records, game_records and stage_lines against their equivalent SQL in DuckDB."""
 
 import datetime as dt
 import decimal
@@ -59,7 +59,7 @@ def duckdb_result(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     df = job(spark, path)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
