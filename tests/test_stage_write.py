@@ -44,3 +44,19 @@ def test_line_break_is_refused(spark):
     with pytest.raises(PySparkException, match="line break"):
         stage_csv(bad, root, "insurance", ["age", "sex"])
     assert current_staging(spark, root, "insurance") is None
+
+
+def test_line_numbers_exact_when_a_file_is_split(spark):
+    root = f"{new_workspace(spark, 't-split')}/stage"
+    n = 5000
+    text = spark.createDataFrame([("id,name",)] + [(f"{i},row {i}",) for i in range(1, n)], "value string")
+    text.coalesce(1).write.text(f"{root}/insurance/2024/01/01")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_stage_files(spark, root, "insurance", pattern=r".*\.txt")
+        assert lines.rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(1, "id,name")] + [(i + 1, f"{i},row {i}") for i in range(1, n)]
