@@ -46,14 +46,20 @@ def upload_stats(lines: DataFrame) -> DataFrame:
 
 
 def with_header_text(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each file's header text, picked from the lines by (path, staged_at, header_line_no)."""
-    keyed = files.where(F.col("header_line_no").isNotNull())
-    picked = join_side_table(
-        prepared_lines(lines).select("path", "staged_at", F.col("line_no").alias("header_line_no"), F.col("text").alias("header_text")),
+    """Add each file's header text, picked from the lines by (path, staged_at, header_line_no).
+
+    Only lines up to the latest header line number of any file can be headers; that bound is pushed
+    into the scan, so Parquet skips row groups holding only the bodies of large files.
+    """
+    keyed = files.where(F.col("header_line_no").isNotNull()).checkpoint(eager=True)
+    last = keyed.agg(F.max("header_line_no")).first()[0] or 0
+    candidates = prepared_lines(lines.where(F.col("line_no") <= F.lit(last)))
+    return join_side_table(
+        candidates.select("path", "staged_at", F.col("line_no").alias("header_line_no"), F.col("text").alias("header_text")),
         keyed,
         ["path", "staged_at", "header_line_no"],
+        checkpointed=True,
     )
-    return picked
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:

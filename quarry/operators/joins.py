@@ -5,20 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A per-file table is broadcast only up to this many rows; beyond it the join shuffles both sides
-# and adaptive execution splits skewed keys (one huge file) over several tasks.
+# A per-file table is broadcast only up to this many rows and this many bytes (measured as the JSON
+# size of its rows); beyond either bound the join shuffles both sides and adaptive execution splits
+# skewed keys (one huge file) over several tasks.
 BROADCAST_MAX_ROWS = 200_000
-
-
-def join_side_table(big: DataFrame, side: DataFrame, on: list[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Row count and total JSON size in bytes of a (small, checkpointed) DataFrame, in one job."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("bytes"),
+    ).first()
+    return row["rows"], row["bytes"]
+
+
+def join_side_table(
+    big: DataFrame,
+    side: DataFrame,
+    on: list[str],
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    checkpointed: bool = False,
+) -> DataFrame:
     """Inner-join ``big`` with a small, derived ``side`` table.
 
-    ``side`` is checkpointed first: that cuts its lineage (it is an aggregate over the whole line
-    table), keeps it stable if executors are lost, and makes counting it cheap. It is broadcast
-    only when the count proves it small.
+    ``side`` is checkpointed first (unless the caller already did): that cuts its lineage (it is
+    an aggregate over the whole line table), keeps it stable if executors are lost, and makes
+    measuring it cheap. It is broadcast only when its measured rows and bytes prove it small.
     """
-    side = side.checkpoint(eager=True)
-    if side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if not checkpointed:
+        side = side.checkpoint(eager=True)
+    rows, size = measured_size(side)
+    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
         side = F.broadcast(side)
     return big.join(side, on)
 
