@@ -1,9 +1,12 @@
 """Versioned Parquet tables with atomic publication.
 
 Each write goes to a new folder ``<root>/<table>/v<seq>-<id>``. Only after the write succeeded is
-the version published, by appending one row to the catalog ``<root>/_catalog`` (an append-only
-Parquet table partitioned by table name, so a lookup lists only that table's entries). Readers always take the newest published version, so a failed refresh leaves the
-previous table readable and a reader never sees a half-written one. A version is a list of data
+the version published, by appending one row to the catalog ``<root>/_catalog``, an append-only
+Parquet table partitioned by table name and sequence number. A lookup lists the table's entry files
+(a listing, no read), picks the highest sequence number from the folder names and opens that one
+file, so its cost does not grow with the number of publications. Readers always take the newest
+published version, so a failed refresh leaves the previous table readable and a reader never sees
+a half-written one. A version is a list of data
 folders plus the schema, which makes append (insert without truncate) a metadata operation and lets
 an emptied table keep its schema. One writer per table is assumed.
 
@@ -13,6 +16,7 @@ Old versions stay on storage for readers that still hold them; retention is left
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -31,7 +35,9 @@ CATALOG_SCHEMA = StructType(
     ]
 )
 
-ENTRY_SCHEMA = StructType([f for f in CATALOG_SCHEMA.fields if f.name != "table_name"])
+# Columns stored in an entry file; table name and sequence number are its folder names.
+ENTRY_SCHEMA = StructType([f for f in CATALOG_SCHEMA.fields if f.name not in ("table_name", "seq")])
+_SEQ_FOLDER = re.compile(r"/seq=(\d+)/")
 
 # Versions this process published, by (root, table). With one writer per table the writer always
 # knows the newest version; tables written elsewhere are looked up in the catalog.
@@ -61,14 +67,15 @@ class TableStore:
         if known is not None:
             return known
         try:
-            catalog = self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.catalog_dir}/table_name={name}")
+            files = self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.catalog_dir}/table_name={name}").inputFiles()
         except AnalysisException:
             return None
-        rows = catalog.orderBy(F.col("seq").desc()).limit(1).collect()
-        if not rows:
+        numbered = [(int(m.group(1)), f) for f in files if (m := _SEQ_FOLDER.search(f))]
+        if not numbered:
             return None
-        row = rows[0]
-        return Version(name, row.seq, tuple(row.data_dirs), StructType.fromJson(json.loads(row.schema_json)))
+        seq, newest = max(numbered)
+        row = self.spark.read.schema(ENTRY_SCHEMA).parquet(newest).first()
+        return Version(name, seq, tuple(row.data_dirs), StructType.fromJson(json.loads(row.schema_json)))
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -83,8 +90,13 @@ class TableStore:
         return self.spark.read.schema(version.schema).parquet(*version.data_dirs)
 
     # -- writing -----------------------------------------------------------------------------
+    def _next_seq(self, name: str) -> int:
+        """A sequence number above the table's current one (clock time when the clock is ahead)."""
+        version = self.current(name)
+        return max(time.time_ns(), version.seq + 1 if version else 0)
+
     def _write_data(self, name: str, df: DataFrame) -> tuple[int, str]:
-        seq = time.time_ns()
+        seq = self._next_seq(name)
         folder = f"{self.root}/{name}/v{seq}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
         return seq, folder
@@ -96,13 +108,13 @@ class TableStore:
         """Publish several versions with one small catalog append, after all their data is written."""
         rows = [(name, seq, dirs, schema.json()) for name, seq, dirs, schema in entries]
         entry = self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
-        entry.write.mode("append").partitionBy("table_name").parquet(self.catalog_dir)
+        entry.write.mode("append").partitionBy("table_name", "seq").parquet(self.catalog_dir)
         for name, seq, dirs, schema in entries:
             _PUBLISHED[(self.root, name)] = Version(name, seq, tuple(dirs), schema)
 
     def create(self, name: str, schema: StructType) -> None:
         """CREATE OR REPLACE TABLE: an empty table with this schema; old rows and schema are gone."""
-        self._publish(name, time.time_ns(), [], schema)
+        self._publish(name, self._next_seq(name), [], schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table with the rows and schema of ``df``; published only when complete."""
@@ -164,7 +176,7 @@ class TableStore:
         rows, version = self._conform(name, df, by, None)
         folder = f"{self.root}/{name}{tag}{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
-        self._publish(name, time.time_ns(), list(version.data_dirs) + [folder], version.schema)
+        self._publish(name, self._next_seq(name), list(version.data_dirs) + [folder], version.schema)
 
     def reload(self, name: str, df: DataFrame, by: str = "name", columns: list[str] | None = None) -> DataFrame:
         """TRUNCATE then INSERT as one publication: the schema stays and reruns never accumulate."""
@@ -179,7 +191,7 @@ class TableStore:
 
     def ensure_all(self, schemas: dict[str, StructType]) -> None:
         """Create every missing table empty, with one catalog append."""
-        missing = [(name, time.time_ns(), [], schema) for name, schema in schemas.items() if not self.exists(name)]
+        missing = [(name, self._next_seq(name), [], schema) for name, schema in schemas.items() if not self.exists(name)]
         if missing:
             self._publish_all(missing)
 
