@@ -40,6 +40,10 @@ def record_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.record_fields(ingest.parse_records(_lines(spark, source_dir)))
 
 
+# Line numbers below 2**32 pack with a length into one long (lines hold under 2**31 characters).
+LINE_SLOTS = 2**32
+
+
 def field_size_check(spark: SparkSession, source_dir: str, max_field_chars: int = MAX_FIELD_CHARS) -> DataFrame:
     """Longest field per file (header included); the job fails naming a file over the limit."""
     lines = _lines(spark, source_dir)
@@ -50,12 +54,17 @@ def field_size_check(spark: SparkSession, source_dir: str, max_field_chars: int
     )
     text = F.when(F.col("line_no") == F.col("header_line_no"), csv.strip_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
     sized = joined.select("path", "line_no", csv.longest_field(csv.split_fields(text)).alias("chars"))
-    longest = sized.groupBy("path").agg(F.max(F.struct(F.col("chars"), (-F.col("line_no")).alias("neg_line"))).alias("m"))
+    # One long orders by length, then by the smaller line number: a fixed-width aggregation buffer
+    # keeps this a hash aggregate over every line (a struct buffer would sort all lines).
+    packed = F.shiftleft(F.col("chars").cast("long"), 32).bitwiseOR(F.lit(LINE_SLOTS - 1) - F.col("line_no"))
+    longest = sized.groupBy("path").agg(F.max(packed).alias("m"))
+    chars = F.shiftright(F.col("m"), 32)
+    line_no = F.lit(LINE_SLOTS - 1) - F.col("m").bitwiseAND(F.lit(LINE_SLOTS - 1))
     checked = F.when(
-        F.col("m.chars") > max_field_chars,
+        chars > max_field_chars,
         F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path"))),
-    ).otherwise(F.col("m.chars"))
-    return longest.select("path", checked.cast("bigint").alias("max_field_chars"), (-F.col("m.neg_line")).alias("longest_line_no"))
+    ).otherwise(chars)
+    return longest.select("path", checked.alias("max_field_chars"), line_no.alias("longest_line_no"))
 
 
 def header_layouts(spark: SparkSession, source_dir: str) -> DataFrame:

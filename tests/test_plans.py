@@ -40,3 +40,10 @@ def test_combined_summaries_scan_clean_once(spark, data_root):
     clean = typed.clean_policies(typed.type_policies(policies))
     plan = _plan(summaries.charge_summaries(clean))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_field_size_check_aggregates_without_sorting(spark, data_root):
+    from quarry.plans import stage_reports
+
+    plan = _plan(stage_reports.field_size_check(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
