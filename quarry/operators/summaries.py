@@ -24,6 +24,15 @@ def is_obese() -> Column:
     return F.col("bmi") > F.lit(OBESITY_BMI)
 
 
+def age_band(width: int = 10) -> Column:
+    """First age of the ``width``-year band holding ``age`` (0 for 0-9, 10 for 10-19, -10 for -10..-1).
+
+    Exact integer arithmetic: ``pmod`` is the non-negative remainder, so bands below zero are
+    floored too. NULL stays NULL and forms its own group.
+    """
+    return F.col("age") - F.pmod(F.col("age"), F.lit(width))
+
+
 def group_min_max(df: DataFrame, keys: list[str], measure: str, out_min: str, out_max: str) -> DataFrame:
     """min and max of ``measure`` per key."""
     return df.groupBy(*keys).agg(F.min(measure).alias(out_min), F.max(measure).alias(out_max))

@@ -165,6 +165,25 @@ def games_per_year(spark, source_dir, root=None):
     return _year_job("per-year", _counts)(spark, source_dir, root)
 
 
+def repeated_game_ids(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Game ids carried by more than one distinct typed row, with their reviewer-rating spread.
+
+    Columns: id, n_rows (catalog rows), n_versions (distinct typed rows), min_rr, max_rr. Such ids
+    are why the typed catalog keeps every row and why per-year counts separate rows from ids. Two
+    aggregations, each partially aggregated before its shuffle: first per distinct row, then per
+    id, so neither a heavily repeated row nor an id with many rows lands whole in one task.
+    """
+    games = _typed_store(spark, source_dir, root, "repeated-ids").read(TYPED_TABLE)
+    versions = games.groupBy(*[n for n, _ in typed.GAME_COLUMNS]).agg(F.count(F.lit(1)).alias("n"))
+    per_id = versions.groupBy("id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min("reviewer_rating").alias("min_rr"),
+        F.max("reviewer_rating").alias("max_rr"),
+    )
+    return per_id.where(F.col("n_versions") > 1)
+
+
 def game_cast_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every numeric game field whose text cannot be cast; reports without failing."""
     return typed.bad_numbers(_games(spark, source_dir), typed.GAME_COLUMNS, ["load_file", "load_line", "loaded_at"])
@@ -202,6 +221,12 @@ RATING_RANGE_BY_YEAR_SQL = _TYPED_GAMES + (
     "min(reviewer_rating) AS min_rr, max(reviewer_rating) AS max_rr FROM typed GROUP BY year"
 )
 GAMES_PER_YEAR_SQL = _TYPED_GAMES + "SELECT year, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM typed GROUP BY year"
+REPEATED_GAME_IDS_SQL = _TYPED_GAMES + """,
+versions AS (SELECT id, reviewer_rating, count(*) AS n FROM typed
+             GROUP BY id, name, year, metacritic_rating, reviewer_rating, positivity_ratio, to_beat_main,
+                      to_beat_extra, to_beat_completionist, extra_content_length, tags)
+SELECT id, sum(n) AS n_rows, count(*) AS n_versions, min(reviewer_rating) AS min_rr, max(reviewer_rating) AS max_rr
+FROM versions GROUP BY id HAVING count(*) > 1"""
 GAMES_NONEMPTY_GATE_SQL = _TYPED_GAMES + """
 SELECT 'games_typed' AS table_name, count(*) AS row_count FROM typed
 UNION ALL SELECT 'ratings_by_year', count(DISTINCT coalesce(CAST(year AS VARCHAR), 'null-year')) FROM typed"""

@@ -229,6 +229,15 @@ def charges_by_sex(spark, source_dir, root=None):
     return _summary_job("by-sex", ["sex"], None)(spark, source_dir, root)
 
 
+def charges_by_age_band(spark, source_dir, root=None):
+    """Lowest and highest charge per ten-year age band, a coarser view than exact ages.
+
+    ``age_band`` is the first age of the band (20 holds ages 20 to 29).
+    """
+    clean = _clean_store(spark, source_dir, root, "by-age-band").read(CLEAN_TABLE)
+    return summaries.charge_range(clean.select(summaries.age_band().alias("age_band"), "charges"), ["age_band"])
+
+
 def policy_cast_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every numeric insurance field whose text cannot be cast; reports without failing."""
     policies = _policies(spark, source_dir)
@@ -294,6 +303,10 @@ CHARGES_BY_REGION_AND_SMOKER_SQL = _TYPED_POLICIES + (
 CHARGES_BY_CHILDREN_SQL = _TYPED_POLICIES + (
     "SELECT children, min(charges) AS min_charges, max(charges) AS max_charges FROM clean GROUP BY children"
 )
+CHARGES_BY_AGE_BAND_SQL = _TYPED_POLICIES + (
+    "SELECT age - ((age % 10) + 10) % 10 AS age_band, min(charges) AS min_charges, max(charges) AS max_charges "
+    "FROM clean GROUP BY age_band"
+)
 CHARGES_BY_SEX_SQL = _TYPED_POLICIES + "SELECT sex, min(charges) AS min_charges, max(charges) AS max_charges FROM clean GROUP BY sex"
 POLICIES_PER_REGION_SQL = _TYPED_POLICIES + """,
 raw AS (SELECT region, count(*) AS n_raw, count(charges) AS n_charged FROM typed GROUP BY region),

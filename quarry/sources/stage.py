@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import ensure_parallelism, join_side_table
 from quarry.sources.tables import TableStore
 
 DEFAULT_PATTERN = r".*\.csv\.gz"
@@ -28,8 +29,6 @@ MAX_FIELD_CHARS = 16_777_216
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored line table (Parquet) with the columns of LINE_COLUMNS."""
-    from quarry.operators.joins import ensure_parallelism
-
     return ensure_parallelism(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
@@ -64,7 +63,8 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
     When the dataset was staged by ``stage_csv``, only its current staging is read; otherwise every
     file under ``<stage_root>/<dataset>/``. ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
     file is split over several tasks: each split's line count is summed over the splits before it,
-    a small per-split table that is joined back.
+    a per-split table (one row per file block) that is checkpointed and joined back, broadcast
+    only when measured small, so the lines themselves are never shuffled for it.
     """
     folder = current_staging(spark, stage_root, dataset) or f"{stage_root.rstrip('/')}/{dataset}"
     scan = (
@@ -84,7 +84,8 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
     splits = scan.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return scan.join(splits.select("file", "block", "first_rid", "lines_before"), ["file", "block"]).select(
+    offsets = join_side_table(scan, splits.select("file", "block", "first_rid", "lines_before"), ["file", "block"])
+    return offsets.select(
         "path",
         "staged_at",
         (F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),

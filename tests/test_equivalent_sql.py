@@ -21,6 +21,7 @@ CASES = [
     (insurance.charges_by_region_and_smoker, insurance.CHARGES_BY_REGION_AND_SMOKER_SQL),
     (insurance.charges_by_children, insurance.CHARGES_BY_CHILDREN_SQL),
     (insurance.charges_by_sex, insurance.CHARGES_BY_SEX_SQL),
+    (insurance.charges_by_age_band, insurance.CHARGES_BY_AGE_BAND_SQL),
     (insurance.policies_per_region, insurance.POLICIES_PER_REGION_SQL),
     (insurance.layer_row_counts, insurance.LAYER_ROW_COUNTS_SQL),
     (insurance.summary_nonempty_gate, insurance.SUMMARY_NONEMPTY_GATE_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (games.rating_range_by_year, games.RATING_RANGE_BY_YEAR_SQL),
     (games.games_per_year, games.GAMES_PER_YEAR_SQL),
     (games.games_nonempty_gate, games.GAMES_NONEMPTY_GATE_SQL),
+    (games.repeated_game_ids, games.REPEATED_GAME_IDS_SQL),
     (games.game_cast_check, games.GAME_CAST_CHECK_SQL),
     (stage_reports.stage_scan, stage_reports.STAGE_SCAN_SQL),
     (stage_reports.staged_upload_versions, stage_reports.STAGED_UPLOAD_VERSIONS_SQL),
