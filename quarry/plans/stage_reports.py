@@ -185,19 +185,17 @@ def _partition_parser(delimiter: str, quote: str):
     return parse
 
 
-def parse_by_partition(lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, partitions: int | None = None, delimiter: str = ",", quote: str = '"') -> DataFrame:
+def parse_by_partition(lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, delimiter: str = ",", quote: str = '"') -> DataFrame:
     """Records of the files a load reads, with each scan partition's first line as header.
 
-    By default the partitions are the scan's own splits, sorted by path and line number inside each
-    split, so no data moves and a large file spread over several splits gets a "header" per split,
-    just as a table function that keeps its header per partition behaves when a file is not read
-    in one piece. With ``partitions`` set, whole files are hash-partitioned into that many groups
-    instead. Per-partition state needs an iterator over the partition, hence ``mapInPandas``.
+    The partitions are the scan's own splits, sorted by path and line number inside each split, so
+    no data moves and a large file spread over several splits gets a "header" per split, just as a
+    table function that keeps its header per partition behaves when a file is not read in one
+    piece. Files are never gathered into one task for it. Per-partition state needs an iterator
+    over the partition, hence ``mapInPandas``.
     """
     files = ingest.latest_uploads(ingest.upload_stats(lines.where(matches_dataset(datasets, pattern)))).select("path", "staged_at")
     scan = ingest.join_side_table(lines.where(matches_dataset(datasets, pattern)), files, ["path", "staged_at"]).select("path", "line_no", "line")
-    if partitions:
-        scan = scan.repartition(partitions, "path")
     return scan.sortWithinPartitions("path", "line_no").mapInPandas(_partition_parser(delimiter, quote), PARTITION_PARSE_SCHEMA)
 
 

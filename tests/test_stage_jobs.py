@@ -87,10 +87,23 @@ def test_header_layouts_count_every_file(spark, data_root):
 
 def test_partition_parse_uses_first_line_of_each_partition(spark, data_root):
     lines = stage_reports._lines(spark, f"{data_root}/sf0.001")
-    rows = stage_reports.parse_by_partition(lines, ["insurance"], partitions=1).collect()
+    rows = stage_reports.parse_by_partition(lines.coalesce(1), ["insurance"]).collect()
     uploads = {k: v for k, v in read_uploads(f"{data_root}/sf0.001/stage_lines.parquet").items() if k[0].startswith("insurance/")}
     ordered = [(p, n, t) for (p, _), v in sorted(uploads.items()) for n, t in v]
     non_blank = [(p, n, t) for p, n, t in ordered if t.removesuffix("\r").strip(" ")]
     # One partition: the first file's header serves every file; later headers are data rows.
     assert {r.header_path for r in rows} == {non_blank[0][0]}
     assert sorted((r.path, r.line_no) for r in rows) == sorted((p, n) for p, n, _ in non_blank[1:])
+
+
+def test_partition_parse_takes_one_header_per_split(spark, data_root):
+    lines = stage_reports._lines(spark, f"{data_root}/sf0.01").repartition(5)
+    rows = stage_reports.parse_by_partition(lines, ["insurance"]).collect()
+    uploads = {k: v for k, v in read_uploads(f"{data_root}/sf0.01/stage_lines.parquet").items() if k[0].startswith("insurance/")}
+    non_blank = sum(1 for v in uploads.values() for _, t in v if t.removesuffix("\r").strip(" "))
+    by_split = {}
+    for r in rows:
+        by_split.setdefault(r.partition_id, set()).add(r.header_path)
+    # Every split has exactly one header line, and it is not emitted as a record.
+    assert all(len(h) == 1 for h in by_split.values())
+    assert len(rows) + len(by_split) == non_blank
