@@ -110,11 +110,20 @@ def unused_record_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_fill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset and key: records holding a non-empty value, and the dataset's record count."""
     records = ingest.parse_records(_lines(spark, source_dir)).select("dataset", "record")
-    present = records.select("dataset", F.explode(F.map_keys("record")).alias("key")).groupBy("dataset", "key").agg(
-        F.count(F.lit(1)).alias("n_present")
+    # Each record contributes its keys plus one NULL key (a map key is never NULL), so a single
+    # pass over the records counts both the keys and the records of every dataset.
+    keys = F.concat(F.array(F.lit(None).cast("string")), F.map_keys("record"))
+    # The counts (one row per dataset and key) are checkpointed so both uses share that one pass;
+    # the totals hold at most one row per dataset of DATASETS, a proven bound for the broadcast.
+    counts = (
+        records.select("dataset", F.explode(keys).alias("key"))
+        .groupBy("dataset", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
     )
-    totals = records.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_records"))
-    return present.join(totals, "dataset").select("dataset", "key", "n_present", "n_records")
+    present = counts.where(F.col("key").isNotNull()).withColumnRenamed("n", "n_present")
+    totals = counts.where(F.col("key").isNull()).select("dataset", F.col("n").alias("n_records"))
+    return present.join(F.broadcast(totals), "dataset").select("dataset", "key", "n_present", "n_records")
 
 
 def late_upload_report(spark: SparkSession, source_dir: str) -> DataFrame:
