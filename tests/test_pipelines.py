@@ -139,3 +139,24 @@ def test_combined_summaries_equal_separate_aggregations(spark, data_root):
     combined = summaries.charge_summaries(clean)
     for label, fn in [("smoker", summaries.smoker_charges_by_region), ("obesity", summaries.obesity_charges_by_region), ("age", summaries.charges_by_age)]:
         assert sorted(map(tuple, summaries.split_summary(combined, label).collect()), key=repr) == sorted(map(tuple, fn(clean).collect()), key=repr)
+
+
+def test_age_band_floors_to_ten_year_bands(spark):
+    ages = [(0,), (9,), (10,), (19,), (64,), (-1,), (-10,), (-11,), (None,)]
+    df = spark.createDataFrame(ages, "age bigint").select("age", summaries.age_band().alias("band"))
+    assert {r.age: r.band for r in df.collect()} == {0: 0, 9: 0, 10: 10, 19: 10, 64: 60, -1: -10, -10: -10, -11: -20, None: None}
+
+
+def test_repeated_game_ids_count_rows_and_versions(spark, data_root):
+    got = {r.id: (r.n_rows, r.n_versions, r.min_rr, r.max_rr) for r in games.repeated_game_ids(spark, f"{data_root}/odd").collect()}
+    typed_rows = [tuple(r) for r in games.games_typed(spark, f"{data_root}/odd").collect()]
+    by_id = {}
+    for row in typed_rows:
+        by_id.setdefault(row[0], []).append(row)
+    want = {}
+    for gid, rows in by_id.items():
+        versions = set(rows)
+        if len(versions) > 1:
+            rr = [v[4] for v in versions if v[4] is not None]
+            want[gid] = (len(rows), len(versions), min(rr, default=None), max(rr, default=None))
+    assert got == want and want
