@@ -17,10 +17,14 @@ def row_counts(tables: list[tuple[str, DataFrame]], label: str = "table_name") -
 def check_not_empty(counts: DataFrame, order: list[str], label: str = "table_name") -> DataFrame:
     """Raise ValueError naming the first empty table in ``order``; returns the counts otherwise.
 
-    Only one small row per table reaches the Spark driver.
+    The counts are computed once: one small row per table reaches the Spark driver, and the
+    returned table holds those values as literals, so reading it runs no count again.
     """
-    found = {r[label]: r["row_count"] for r in counts.collect()}
+    found = [(r[label], r["row_count"]) for r in counts.collect()]
+    by_name = dict(found)
     for name in order:
-        if found.get(name, 0) == 0:
+        if by_name.get(name, 0) == 0:
             raise ValueError(f"{name} is empty")
-    return counts
+    spark = counts.sparkSession
+    rows = [spark.range(1).select(F.lit(name).alias(label), F.lit(n).cast("long").alias("row_count")) for name, n in found]
+    return reduce(DataFrame.unionByName, rows)

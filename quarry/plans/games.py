@@ -103,8 +103,7 @@ def games_nonempty_gate(spark: SparkSession, source_dir: str, root: str | None =
     store = _typed_store(spark, source_dir, root, "games-gate")
     write_ratings(store)
     counts = row_counts([(TYPED_TABLE, store.read(TYPED_TABLE)), (RATINGS_TABLE, store.read(RATINGS_TABLE))])
-    checked = check_not_empty(counts, [TYPED_TABLE, RATINGS_TABLE])
-    return spark.createDataFrame(checked.collect(), checked.schema)
+    return check_not_empty(counts, [TYPED_TABLE, RATINGS_TABLE])
 
 
 def distinct_games(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

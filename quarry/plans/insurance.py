@@ -60,8 +60,7 @@ def gate(store: TableStore) -> DataFrame:
     """Count the three summaries; raise ValueError naming the first empty one (nothing is undone)."""
     tables = summary_tables(store)
     counts = row_counts(tables, "summary")
-    checked = check_not_empty(counts, [name for name, _ in tables], "summary")
-    return store.spark.createDataFrame(checked.collect(), checked.schema)
+    return check_not_empty(counts, [name for name, _ in tables], "summary")
 
 
 def published_summaries(store: TableStore) -> DataFrame:

@@ -137,5 +137,5 @@ def stage_csv(
         .csv(folder)
     )
     spark = df.sparkSession
-    TableStore(spark, f"{root}/_stagings").replace(dataset, spark.createDataFrame([(folder,)], "folder string"))
+    TableStore(spark, f"{root}/_stagings").replace(dataset, spark.range(1).select(F.lit(folder).alias("folder")))
     return folder

@@ -106,9 +106,17 @@ class TableStore:
 
     def _publish_all(self, entries: list[tuple[str, int, list[str], StructType]]) -> None:
         """Publish several versions with one small catalog append, after all their data is written."""
-        rows = [(name, seq, dirs, schema.json()) for name, seq, dirs, schema in entries]
-        entry = self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
-        entry.write.mode("append").partitionBy("table_name", "seq").parquet(self.catalog_dir)
+        entry = None
+        for name, seq, dirs, schema in entries:
+            # Literal columns keep the entry inside the JVM (no Python data to serialize).
+            row = self.spark.range(1).select(
+                F.lit(name).alias("table_name"),
+                F.lit(seq).cast("long").alias("seq"),
+                F.array(*[F.lit(d) for d in dirs]).cast("array<string>").alias("data_dirs"),
+                F.lit(schema.json()).alias("schema_json"),
+            )
+            entry = row if entry is None else entry.unionByName(row)
+        entry.coalesce(1).write.mode("append").partitionBy("table_name", "seq").parquet(self.catalog_dir)
         for name, seq, dirs, schema in entries:
             _PUBLISHED[(self.root, name)] = Version(name, seq, tuple(dirs), schema)
 
