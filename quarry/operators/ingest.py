@@ -132,21 +132,14 @@ def parse_records(
     headers = file_headers(lines, datasets, pattern, delimiter, quote, latest_only)
     d = data_lines(lines, headers, datasets, pattern)
     d = d.withColumn("fields", csv.split_fields(F.col("text"), delimiter, quote))
+    record = csv.zip_record(F.col("names"), F.col("positions"), F.col("fields"))
     if max_field_chars is not None:
-        d = d.withColumn(
-            "fields",
-            F.when(
-                csv.longest_field(F.col("fields")) > max_field_chars,
-                F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path"))),
-            ).otherwise(F.col("fields")),
-        )
-    return d.select(
-        dataset_of("path").alias("dataset"),
-        "path",
-        "staged_at",
-        "line_no",
-        csv.zip_record(F.col("names"), F.col("positions"), F.col("fields")).alias("record"),
-    )
+        # Checked once per line, around the record (not inside its per-key lookups).
+        record = F.when(
+            csv.longest_field(F.col("fields")) > max_field_chars,
+            F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path"))),
+        ).otherwise(record)
+    return d.select(dataset_of("path").alias("dataset"), "path", "staged_at", "line_no", record.alias("record"))
 
 
 def record_fields(records: DataFrame) -> DataFrame:
