@@ -160,3 +160,13 @@ def test_repeated_game_ids_count_rows_and_versions(spark, data_root):
             rr = [v[4] for v in versions if v[4] is not None]
             want[gid] = (len(rows), len(versions), min(rr, default=None), max(rr, default=None))
     assert got == want and want
+
+
+def test_load_fails_on_a_field_over_the_limit(spark):
+    from quarry.operators import ingest
+
+    ok = stage(spark, {"insurance/a.csv.gz": "age,region\n1,abc\n"})
+    assert [r.record for r in ingest.parse_records(ok, ["insurance"], max_field_chars=3).collect()] == [{"AGE": "1", "REGION": "abc"}]
+    too_long = stage(spark, {"insurance/a.csv.gz": "age,region\n1,abcd\n"})
+    with pytest.raises(PySparkException, match="field longer than 3 characters in insurance/a.csv.gz"):
+        ingest.parse_records(too_long, ["insurance"], max_field_chars=3).collect()
