@@ -171,20 +171,24 @@ class TableStore:
         self._publish(name, seq, list(version.data_dirs) + [folder], version.schema)
         return self.read(name)
 
-    def insert_batch(self, name: str, df: DataFrame, batch_id: int, by: str = "name") -> None:
-        """Append a micro-batch at most once: a batch id already published is skipped.
+    def insert_batch(self, name: str, df: DataFrame, batch_id: int, by: str = "name") -> DataFrame:
+        """Append a micro-batch at most once and return its rows as stored.
 
-        A replayed batch (after a failure between write and publish) gets a fresh folder, so
-        nothing is overwritten or deleted; only the published folder is ever read.
+        A batch id already published is not written again; its stored rows are returned. A
+        replayed batch (after a failure between write and publish) gets a fresh folder, so nothing
+        is overwritten or deleted; only the published folder is ever read.
         """
         version = self.current(name)
         tag = f"/b{batch_id:012d}-"
-        if version is not None and any(tag in d for d in version.data_dirs):
-            return
+        if version is not None:
+            done = [d for d in version.data_dirs if tag in d]
+            if done:
+                return self.spark.read.schema(version.schema).parquet(*done)
         rows, version = self._conform(name, df, by, None)
         folder = f"{self.root}/{name}{tag}{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
         self._publish(name, self._next_seq(name), list(version.data_dirs) + [folder], version.schema)
+        return self.spark.read.schema(version.schema).parquet(folder)
 
     def reload(self, name: str, df: DataFrame, by: str = "name", columns: list[str] | None = None) -> DataFrame:
         """TRUNCATE then INSERT as one publication: the schema stays and reruns never accumulate."""

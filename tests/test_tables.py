@@ -31,8 +31,10 @@ def test_batch_insert_is_at_most_once(spark):
     store = TableStore(spark, new_workspace(spark, "t-tables"))
     store.create("t", spark.createDataFrame([], "a bigint").schema)
     rows = spark.createDataFrame([(1,)], "a bigint")
-    store.insert_batch("t", rows, 3)
-    store.insert_batch("t", rows, 3)
+    assert [r.a for r in store.insert_batch("t", rows, 3).collect()] == [1]
+    replayed = store.insert_batch("t", spark.createDataFrame([(2,)], "a bigint"), 3)
+    # A replayed batch id writes nothing and hands back what that batch stored.
+    assert [r.a for r in replayed.collect()] == [1]
     store.insert_batch("t", rows, 4)
     assert store.read("t").count() == 2
 
