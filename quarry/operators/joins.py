@@ -25,16 +25,21 @@ def join_side_table(
     big: DataFrame,
     side: DataFrame,
     on: list[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    max_broadcast_rows: int | None = None,
+    max_broadcast_bytes: int | None = None,
     checkpointed: bool = False,
 ) -> DataFrame:
     """Inner-join ``big`` with a small, derived ``side`` table.
 
     ``side`` is checkpointed first (unless the caller already did): that cuts its lineage (it is
     an aggregate over the whole line table), keeps it stable if executors are lost, and makes
-    measuring it cheap. It is broadcast only when its measured rows and bytes prove it small.
+    measuring it cheap. It is broadcast only when its measured rows and bytes prove it small
+    (bounds default to the module's ``BROADCAST_MAX_ROWS`` and ``BROADCAST_MAX_BYTES``).
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = BROADCAST_MAX_ROWS
+    if max_broadcast_bytes is None:
+        max_broadcast_bytes = BROADCAST_MAX_BYTES
     if not checkpointed:
         side = side.checkpoint(eager=True)
     rows, size = measured_size(side)

@@ -17,8 +17,8 @@ def row_counts(tables: list[tuple[str, DataFrame]], label: str = "table_name") -
 def check_not_empty(counts: DataFrame, order: list[str], label: str = "table_name") -> DataFrame:
     """Raise ValueError naming the first empty table in ``order``; returns the counts otherwise.
 
-    The counts are computed once: one small row per table reaches the Spark driver, and the
-    returned table holds those values as literals, so reading it runs no count again.
+    The counts are computed once and collected as one small row per table; the returned table
+    holds those values as literals, so reading it runs no count again.
     """
     found = [(r[label], r["row_count"]) for r in counts.collect()]
     by_name = dict(found)
