@@ -107,3 +107,27 @@ def test_partition_parse_takes_one_header_per_split(spark, data_root):
     # Every split has exactly one header line, and it is not emitted as a record.
     assert all(len(h) == 1 for h in by_split.values())
     assert len(rows) + len(by_split) == non_blank
+
+
+@pytest.mark.parametrize("head_lines", [1, 2, 1000])
+def test_header_search_past_the_head_of_a_file(spark, head_lines):
+    """Files whose first lines are blank are searched again past the head; all give the first non-blank line."""
+    from quarry.operators import ingest
+
+    rows = [
+        ("insurance/a.csv", 1, "2024-01-01", "  "),
+        ("insurance/a.csv", 2, "2024-01-01", ""),
+        ("insurance/a.csv", 3, "2024-01-01", "AGE,SEX"),
+        ("insurance/a.csv", 4, "2024-01-01", "19,female"),
+        ("insurance/b.csv", 1, "2024-01-01", "AGE\r"),
+        ("insurance/c.csv", 1, "2024-01-01", " "),
+        ("insurance/c.csv", 2, "2024-01-01", "\r"),
+        ("insurance/d.csv", 1, "2024-01-02", ""),
+        ("insurance/d.csv", 2, "2024-01-02", "X"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no long, staged_at string, line string").selectExpr(
+        "path", "line_no", "cast(staged_at as timestamp) as staged_at", "line"
+    )
+    got = {(r.path, r.header_line_no) for r in ingest.header_line_numbers(lines, head_lines).collect()}
+    want = {(r.path, r.header_line_no) for r in ingest.upload_stats(lines).collect()}
+    assert got == want == {("insurance/a.csv", 3), ("insurance/b.csv", 1), ("insurance/c.csv", None), ("insurance/d.csv", 2)}
