@@ -51,25 +51,33 @@ def upload_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_line_numbers(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
-    """One row per upload (path, staged_at, header_line_no); NULL for a file with no non-blank line.
+def head_headers(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
+    """Per upload: ``last_line_no`` and the first non-blank line number among the first ``head_lines``.
 
     Every line contributes only its narrow columns (path, staged_at, line_no); the text is read for
-    lines numbered up to ``head_lines`` (pushed into the scan). A file whose first ``head_lines``
-    lines are all blank but which has more lines is searched again over its own later lines; that
-    second search runs only when such files exist.
+    lines numbered up to ``head_lines`` (pushed into the scan).
     """
     keys = ["path", "staged_at"]
     none = F.lit(None).cast("long")
     every_line = lines.select(*keys, F.col("line_no").alias("last"), none.alias("first_text"))
     head = prepared_lines(lines.where(F.col("line_no") <= F.lit(head_lines)))
     head_text = head.where(~F.col("blank")).select(*keys, none.alias("last"), F.col("line_no").alias("first_text"))
-    files = (
+    return (
         every_line.unionByName(head_text)
         .groupBy(*keys)
         .agg(F.max("last").alias("last_line_no"), F.min("first_text").alias("header_line_no"))
-        .checkpoint(eager=True)
     )
+
+
+def header_line_numbers(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
+    """One row per upload (path, staged_at, header_line_no); NULL for a file with no non-blank line.
+
+    The head of each file is searched first (``head_headers``). A file whose first ``head_lines``
+    lines are all blank but which has more lines is searched again over its own later lines; that
+    second search runs only when such files exist.
+    """
+    keys = ["path", "staged_at"]
+    files = head_headers(lines, head_lines).checkpoint(eager=True)
     unresolved = files.where(F.col("header_line_no").isNull() & (F.col("last_line_no") > F.lit(head_lines)))
     if unresolved.isEmpty():
         return files.select(*keys, "header_line_no")
