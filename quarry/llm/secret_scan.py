@@ -85,6 +85,10 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", to: str = "secret
     return rows.withColumn(to, F.coalesce("_found", F.array().cast(found.schema["_found"].dataType))).select(*kept, to)
 
 
+def _of_kind(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -92,9 +96,10 @@ def _listed(spans: Column) -> Column:
 def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: counts by kind, a digest of the plain findings, and all spans."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    found = with_secret_spans(docs)
-    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
-    ]
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+    spans = F.col("secrets")
+    return with_secret_spans(docs).select(
+        "doc_id",
+        *(F.size(_of_kind(spans, kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(_of_kind(spans, *BASE_KINDS)), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+    )
