@@ -14,7 +14,9 @@ from pyspark.sql.types import DataType, DecimalType, LongType, StringType
 
 # Plain numeric text: optional sign, digits with an optional fraction (at least one digit in all),
 # optional exponent. Anything else, including surrounding spaces, is not a number.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Zero stays zero under any exponent, however large.
+ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?\z"
 
 INTEGER = LongType()
 TEXT = StringType()
@@ -26,9 +28,10 @@ def decimal(precision: int, scale: int) -> DecimalType:
 
 def _try_number(text: Column, target: DataType) -> Column:
     """The number `text` stands for in `target`, or NULL when it is not numeric or overflows."""
+    plain = F.when(text.rlike(ZERO_TEXT), F.lit("0")).otherwise(text)
     if isinstance(target, LongType):
-        return text.try_cast("decimal(38,0)").try_cast("bigint")
-    return text.try_cast(target)
+        return plain.try_cast("decimal(38,0)").try_cast("bigint")
+    return plain.try_cast(target)
 
 
 def is_bad_number(text: Column, target: DataType) -> Column:

@@ -33,19 +33,19 @@ def field_pattern(delimiter: str = ",", quote: str = '"') -> str:
     millions of characters.
     """
     d, q = _rx(delimiter), _rx(quote)
-    quoted = f"{q}(?:[^{q}]++|{q}{q}|{q}(?!{d}|$))*+(?:{q}|$)"
+    quoted = f"{q}(?:[^{q}]++|{q}{q}|{q}(?!{d}|\\z))*+(?:{q}|\\z)"
     return f"{d}({quoted}|[^{d}]*+)"
 
 
 def unquote_pattern(quote: str = '"') -> str:
     """Regex whose first group is the body of a raw quoted field, escapes still doubled."""
     q = _rx(quote)
-    return f"^{q}((?:[^{q}]++|{q}{q}|{q}(?!$))*+){q}?$"
+    return f"^{q}((?:[^{q}]++|{q}{q}|{q}(?!\\z))*+){q}?\\z"
 
 
 def strip_line_end(line: Column | str) -> Column:
     """Drop one trailing carriage return, so CRLF files read like LF files."""
-    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
+    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
@@ -70,6 +70,19 @@ def split_fields(line: Column, delimiter: str = ",", quote: str = '"') -> Column
     return F.transform(raw, lambda f: unquote_field(f, quote))
 
 
+def split_lenient(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
+    """Fields of a line where text after a closing quote belongs to the field: ``"x"y`` gives ``xy``."""
+    d, q = _rx(delimiter), _rx(quote)
+    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f"{d}((?:{q}(?:[^{q}]++|{q}{q})*+(?:{q}|\\z))?+[^{d}]*+)"), 1)
+    quoted = f"^{q}((?:[^{q}]++|{q}{q})*+){q}?+(?s:(.*))\\z"
+
+    def value(field: Column) -> Column:
+        body = F.replace(F.regexp_extract(field, quoted, 1), F.lit(quote * 2), F.lit(quote))
+        return F.when(field.startswith(quote), F.concat(body, F.regexp_extract(field, quoted, 2))).otherwise(field)
+
+    return F.transform(raw, value)
+
+
 def header_names(header_line: Column, delimiter: str = ",", quote: str = '"') -> Column:
     """Upper-cased column names of a header line; not trimmed, empty and repeated names kept."""
     fields = split_fields(strip_byte_order_mark(header_line), delimiter, quote)

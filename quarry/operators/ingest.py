@@ -1,18 +1,16 @@
 """Ingest: from a line table of staged CSV files to raw key/value records.
 
 A file's header is its first non-blank line (by ``line_no``, after dropping a trailing CR); every
-later non-blank line is one record. Only the latest upload of each path is read. The line text is
-read in full only once, by the record pass, and a file's lines are never moved to one task:
+later non-blank line is one record. Only the latest upload of each path is read, and a file's lines are
+never moved to one task:
 
 1. one hash aggregation per upload (partial aggregation before the shuffle, so a huge file costs no
-   more than a small one) over the narrow columns of every line plus the non-blank lines among the
-   first ``HEAD_LINES`` of each file (a bound pushed into the scan) finds each upload's header line;
-   only files whose first ``HEAD_LINES`` lines are all blank are searched further, in a pass over
-   their own lines;
+   more than a small one) finds the number of its header line;
 2. a map-only join picks each upload's header text from lines up to the last header line;
-3. a map-only pass joins every line with its file's parsed header and builds the record.
+3. a map-only pass joins every line with its upload's header and builds the record. Uploads carry only
+   a layout number; the few distinct layouts with their names are a table of their own.
 
-The small per-upload tables are checkpointed and broadcast only when counted below a bound.
+The small per-upload tables are checkpointed and broadcast only when measured below a bound.
 
 Publish (or checkpoint) the records before typing them: in one fused plan the optimizer may push a
 failing cast of a typed column into the header join, ahead of the test that drops header lines.
@@ -27,9 +25,6 @@ from quarry.functions import csv
 from quarry.operators.joins import join_side_table
 from quarry.sources.stage import DATASETS, DEFAULT_PATTERN, MAX_FIELD_CHARS, dataset_of, matches_dataset
 
-# Lines at the top of each file searched for its header before the rest of the file.
-HEAD_LINES = 1000
-
 
 def prepared_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without a trailing CR) and ``blank`` to a line table."""
@@ -51,44 +46,6 @@ def upload_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def head_headers(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
-    """Per upload: ``last_line_no`` and the first non-blank line number among the first ``head_lines``.
-
-    Every line contributes only its narrow columns (path, staged_at, line_no); the text is read for
-    lines numbered up to ``head_lines`` (pushed into the scan).
-    """
-    keys = ["path", "staged_at"]
-    none = F.lit(None).cast("long")
-    every_line = lines.select(*keys, F.col("line_no").alias("last"), none.alias("first_text"))
-    head = prepared_lines(lines.where(F.col("line_no") <= F.lit(head_lines)))
-    head_text = head.where(~F.col("blank")).select(*keys, none.alias("last"), F.col("line_no").alias("first_text"))
-    return (
-        every_line.unionByName(head_text)
-        .groupBy(*keys)
-        .agg(F.max("last").alias("last_line_no"), F.min("first_text").alias("header_line_no"))
-    )
-
-
-def header_line_numbers(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
-    """One row per upload (path, staged_at, header_line_no); NULL for a file with no non-blank line.
-
-    The head of each file is searched first (``head_headers``). A file whose first ``head_lines``
-    lines are all blank but which has more lines is searched again over its own later lines; that
-    second search runs only when such files exist.
-    """
-    keys = ["path", "staged_at"]
-    files = head_headers(lines, head_lines).checkpoint(eager=True)
-    unresolved = files.where(F.col("header_line_no").isNull() & (F.col("last_line_no") > F.lit(head_lines)))
-    if unresolved.isEmpty():
-        return files.select(*keys, "header_line_no")
-    later = prepared_lines(lines.where(F.col("line_no") > F.lit(head_lines)))
-    later = join_side_table(later, unresolved.select(*keys), keys, checkpointed=True)
-    found = later.where(~F.col("blank")).groupBy(*keys).agg(F.min("line_no").alias("later_header_line_no"))
-    return files.join(found, keys, "left").select(
-        *keys, F.coalesce("header_line_no", "later_header_line_no").alias("header_line_no")
-    )
-
-
 def with_header_text(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Add each file's header text, picked from the lines by (path, staged_at, header_line_no).
 
@@ -134,7 +91,7 @@ def file_headers(
     ``latest_only`` false every upload of a path is kept, each read by its own header.
     """
     matching = lines.where(matches_dataset(datasets, pattern))
-    files = header_line_numbers(matching)
+    files = upload_stats(matching).select("path", "staged_at", "header_line_no")
     if latest_only:
         files = latest_uploads(files)
     names = csv.header_names(F.col("header_text"), delimiter, quote)
@@ -148,7 +105,10 @@ def file_headers(
 def data_lines(lines: DataFrame, headers: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Every non-blank line after its file's header, joined with that header."""
     p = prepared_lines(lines.where(matches_dataset(datasets, pattern)))
-    joined = join_side_table(p, headers, ["path", "staged_at"])
+    headers = headers.withColumn("layout", F.xxhash64("names", "positions")).checkpoint(eager=True)
+    uploads = headers.select("path", "staged_at", "header_line_no", "layout")
+    joined = join_side_table(p, uploads, ["path", "staged_at"], checkpointed=True)
+    joined = join_side_table(joined, headers.select("layout", "names", "positions").distinct(), ["layout"])
     return joined.where((F.col("line_no") > F.col("header_line_no")) & ~F.col("blank"))
 
 

@@ -5,27 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A per-file table is broadcast only up to this many rows and this many bytes (measured as the JSON
-# size of its rows); beyond either bound the join shuffles both sides and adaptive execution splits
-# skewed keys (one huge file) over several tasks.
-BROADCAST_MAX_ROWS = 200_000
+# A per-file table is broadcast only up to this many bytes (the measured JSON size of its rows);
+# beyond it the join shuffles both sides and adaptive execution splits skewed keys (one huge file).
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Inputs below this estimated size are spread over the cores before CPU-heavy parsing.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
 
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Row count and total JSON size in bytes of a (small, checkpointed) DataFrame, in one job."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0)).alias("bytes"),
-    ).first()
-    return row["rows"], row["bytes"]
+
+def measured_bytes(df: DataFrame) -> int:
+    """Total JSON size in bytes of a (small, checkpointed) DataFrame."""
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.agg(F.coalesce(F.sum(F.octet_length(row)), F.lit(0))).first()[0]
 
 
 def join_side_table(
     big: DataFrame,
     side: DataFrame,
     on: list[str],
-    max_broadcast_rows: int | None = None,
     max_broadcast_bytes: int | None = None,
     checkpointed: bool = False,
 ) -> DataFrame:
@@ -33,29 +30,27 @@ def join_side_table(
 
     ``side`` is checkpointed first (unless the caller already did): that cuts its lineage (it is
     an aggregate over the whole line table), keeps it stable if executors are lost, and makes
-    measuring it cheap. It is broadcast only when its measured rows and bytes prove it small
-    (bounds default to the module's ``BROADCAST_MAX_ROWS`` and ``BROADCAST_MAX_BYTES``).
+    measuring it cheap. It is broadcast only when its measured bytes prove it small (the bound
+    defaults to the module's ``BROADCAST_MAX_BYTES``).
     """
-    if max_broadcast_rows is None:
-        max_broadcast_rows = BROADCAST_MAX_ROWS
     if max_broadcast_bytes is None:
         max_broadcast_bytes = BROADCAST_MAX_BYTES
     if not checkpointed:
         side = side.checkpoint(eager=True)
-    rows, size = measured_size(side)
-    if rows <= max_broadcast_rows and size <= max_broadcast_bytes:
+    if measured_bytes(side) <= max_broadcast_bytes:
         side = F.broadcast(side)
     return big.join(side, on)
 
 
 def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+    """Spread a small input that has fewer partitions than the cluster has cores.
 
     A small source (one Parquet row group, one gzip file) is read by a single task, which would
-    then also do all the CPU-heavy parsing and casting. Large inputs already have many partitions
-    and are returned unchanged, so this never adds a shuffle of big data.
+    then also do all the CPU-heavy parsing and casting. An input that Spark estimates at
+    ``SPREAD_MAX_BYTES`` or more is returned unchanged, so big data is never shuffled for it.
     """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if size < SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

@@ -67,6 +67,23 @@ def with_charges(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("charges").isNotNull())
 
 
+def charged_policies(text: DataFrame) -> DataFrame:
+    """Typed policies that carry a charge, repeated rows included, for minima and maxima.
+
+    Every number of a charged row is checked in a filter, so bad text fails a report even where the
+    report reads no such column.
+    """
+    checks = [
+        F.when(is_bad_number(F.col(n), t), F.raise_error(F.concat(F.lit(f"cannot cast {n} value '"), F.col(n), F.lit("'"))).cast("boolean"))
+        for n, t in POLICY_COLUMNS
+        if t is not TEXT
+    ]
+    charged = text.where(F.col("charges").isNotNull())
+    for check in checks:
+        charged = charged.where(check.otherwise(F.lit(True)))
+    return type_policies(charged)
+
+
 def clean_policies(typed: DataFrame) -> DataFrame:
     """Policies with a charge, one row per distinct typed row (NULLs compare equal).
 

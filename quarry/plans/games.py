@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
 
 from quarry.operators import ingest, summaries, typed
 from quarry.operators.quality import check_not_empty, row_counts
@@ -26,6 +26,7 @@ RAW_SCHEMA = StructType(
         StructField("path", StringType()),
         StructField("line_no", LongType()),
         StructField("record", MapType(StringType(), StringType())),
+        StructField("staged_at", TimestampType()),
     ]
 )
 RATINGS_SCHEMA = StructType(
@@ -40,8 +41,8 @@ def create_tables(store: TableStore) -> None:
 
 def load_raw(store: TableStore, lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Truncate the raw games table, then insert the records of the staged game files."""
-    records = ingest.parse_records(lines, ["steam"], pattern).select("path", "line_no", "record")
-    return store.reload(RAW_TABLE, records, by="columns", columns=["path", "line_no", "record"])
+    records = ingest.parse_records(lines, ["steam"], pattern).select("path", "line_no", "record", "staged_at")
+    return store.reload(RAW_TABLE, records, by="columns", columns=["path", "line_no", "record", "staged_at"])
 
 
 def write_typed(store: TableStore, game_text: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def games_raw_load(spark: SparkSession, source_dir: str, root: str | None = None
     """Raw game records of the staged files: path, line_no, record."""
     store = TableStore(spark, root or new_workspace(spark, "games-raw"))
     create_tables(store)
-    return load_raw(store, read_line_table(spark, f"{source_dir.rstrip('/')}/stage_lines.parquet"))
+    raw = load_raw(store, read_line_table(spark, f"{source_dir.rstrip('/')}/stage_lines.parquet"))
+    return raw.select("path", "line_no", "record")
 
 
 def games_typed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

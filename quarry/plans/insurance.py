@@ -30,7 +30,7 @@ POLICY_TEXT_COLUMNS = [n for n, _ in typed.POLICY_COLUMNS]
 # -- pipeline steps --------------------------------------------------------------------------
 def load_raw(store: TableStore, lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Replace the raw insurance table with the records of the staged insurance files."""
-    records = ingest.parse_records(lines, ["insurance"], pattern).select("path", "line_no", "record")
+    records = ingest.parse_records(lines, ["insurance"], pattern).select("path", "line_no", "record", "staged_at")
     return store.replace(RAW_TABLE, records)
 
 
@@ -111,7 +111,8 @@ def _clean_store(spark: SparkSession, source_dir: str, root: str | None, purpose
 def insurance_raw_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Raw insurance records of the staged files: path, line_no, record."""
     store = TableStore(spark, root or new_workspace(spark, "insurance-raw"))
-    return load_raw(store, read_line_table(spark, f"{source_dir.rstrip('/')}/stage_lines.parquet"))
+    raw = load_raw(store, read_line_table(spark, f"{source_dir.rstrip('/')}/stage_lines.parquet"))
+    return raw.select("path", "line_no", "record")
 
 
 def insurance_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -181,59 +182,59 @@ def policies_per_region(spark: SparkSession, source_dir: str, root: str | None =
     return joined.select(raw["region"], "n_raw", "n_charged", F.coalesce("n_clean", F.lit(0)).alias("n_clean"))
 
 
-def _summary_job(purpose: str, keys: list[str], keep):
-    def job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-        clean = _clean_store(spark, source_dir, root, purpose).read(CLEAN_TABLE)
+def _summary_job(keys: list[str], keep):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        clean = typed.charged_policies(_policies(spark, source_dir))  # repeated rows change no minimum or maximum
         return summaries.charge_range(clean if keep is None else clean.where(keep()), keys)
 
     return job
 
 
-def charges_by_region(spark, source_dir, root=None):
+def charges_by_region(spark, source_dir):
     """Lowest and highest charge per region over all clean rows."""
-    return _summary_job("by-region", ["region"], None)(spark, source_dir, root)
+    return _summary_job(["region"], None)(spark, source_dir)
 
 
-def obesity_charges_by_age(spark, source_dir, root=None):
+def obesity_charges_by_age(spark, source_dir):
     """Lowest and highest charge per age among people with BMI above 30."""
-    return _summary_job("obesity-by-age", ["age"], summaries.is_obese)(spark, source_dir, root)
+    return _summary_job(["age"], summaries.is_obese)(spark, source_dir)
 
 
-def smoker_charges_by_age(spark, source_dir, root=None):
+def smoker_charges_by_age(spark, source_dir):
     """Lowest and highest charge of smokers per age."""
-    return _summary_job("smoker-by-age", ["age"], summaries.is_smoker)(spark, source_dir, root)
+    return _summary_job(["age"], summaries.is_smoker)(spark, source_dir)
 
 
 def _obese_smoker():
     return summaries.is_smoker() & summaries.is_obese()
 
 
-def obese_smoker_charges_by_region(spark, source_dir, root=None):
+def obese_smoker_charges_by_region(spark, source_dir):
     """Lowest and highest charge per region of smokers with BMI above 30."""
-    return _summary_job("obese-smoker", ["region"], _obese_smoker)(spark, source_dir, root)
+    return _summary_job(["region"], _obese_smoker)(spark, source_dir)
 
 
-def charges_by_region_and_smoker(spark, source_dir, root=None):
+def charges_by_region_and_smoker(spark, source_dir):
     """Lowest and highest charge per region and smoker text."""
-    return _summary_job("region-smoker", ["region", "smoker"], None)(spark, source_dir, root)
+    return _summary_job(["region", "smoker"], None)(spark, source_dir)
 
 
-def charges_by_children(spark, source_dir, root=None):
+def charges_by_children(spark, source_dir):
     """Lowest and highest charge per number of children."""
-    return _summary_job("by-children", ["children"], None)(spark, source_dir, root)
+    return _summary_job(["children"], None)(spark, source_dir)
 
 
-def charges_by_sex(spark, source_dir, root=None):
+def charges_by_sex(spark, source_dir):
     """Lowest and highest charge per recorded sex text."""
-    return _summary_job("by-sex", ["sex"], None)(spark, source_dir, root)
+    return _summary_job(["sex"], None)(spark, source_dir)
 
 
-def charges_by_age_band(spark, source_dir, root=None):
+def charges_by_age_band(spark, source_dir):
     """Lowest and highest charge per ten-year age band, a coarser view than exact ages.
 
     ``age_band`` is the first age of the band (20 holds ages 20 to 29).
     """
-    clean = _clean_store(spark, source_dir, root, "by-age-band").read(CLEAN_TABLE)
+    clean = typed.charged_policies(_policies(spark, source_dir))
     return summaries.charge_range(clean.select(summaries.age_band().alias("age_band"), "charges"), ["age_band"])
 
 

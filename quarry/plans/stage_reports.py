@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from quarry.functions import csv
 from quarry.operators import ingest, typed
@@ -40,8 +39,8 @@ def record_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.record_fields(ingest.parse_records(_lines(spark, source_dir)))
 
 
-# Line numbers below 2**32 pack with a length into one long (lines hold under 2**31 characters).
-LINE_SLOTS = 2**32
+# Above every line number: a length times this, less the line number, orders by length, then by line.
+LINE_NUMBERS = 10**19
 
 
 def field_size_check(spark: SparkSession, source_dir: str, max_field_chars: int = MAX_FIELD_CHARS) -> DataFrame:
@@ -54,17 +53,18 @@ def field_size_check(spark: SparkSession, source_dir: str, max_field_chars: int
     )
     text = F.when(F.col("line_no") == F.col("header_line_no"), csv.strip_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
     sized = joined.select("path", "line_no", csv.longest_field(csv.split_fields(text)).alias("chars"))
-    # One long orders by length, then by the smaller line number: a fixed-width aggregation buffer
-    # keeps this a hash aggregate over every line (a struct buffer would sort all lines).
-    packed = F.shiftleft(F.col("chars").cast("long"), 32).bitwiseOR(F.lit(LINE_SLOTS - 1) - F.col("line_no"))
-    longest = sized.groupBy("path").agg(F.max(packed).alias("m"))
-    chars = F.shiftright(F.col("m"), 32)
-    line_no = F.lit(LINE_SLOTS - 1) - F.col("m").bitwiseAND(F.lit(LINE_SLOTS - 1))
-    checked = F.when(
-        chars > max_field_chars,
-        F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path"))),
-    ).otherwise(chars)
-    return longest.select("path", checked.alias("max_field_chars"), line_no.alias("longest_line_no"))
+    # In a filter, so the limit holds whichever columns are read.
+    too_long = F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path")))
+    sized = sized.where(F.when(F.col("chars") > max_field_chars, too_long.cast("boolean")).otherwise(F.lit(True)))
+    # A fixed-width aggregation buffer keeps this a hash aggregate over every line (a struct would sort them).
+    packed = F.expr(f"cast(chars as decimal(10,0)) * {LINE_NUMBERS} - cast(line_no as decimal(19,0))")
+    longest = sized.groupBy("path").agg(F.max(packed.cast("decimal(38,0)")).alias("m"))
+    longest = longest.withColumn("chars", F.expr(f"cast(ceil(m / {LINE_NUMBERS}) as decimal(10,0))"))
+    return longest.select(
+        "path",
+        F.col("chars").cast("int").alias("max_field_chars"),
+        F.expr(f"cast(chars * {LINE_NUMBERS} - m as bigint)").alias("longest_line_no"),
+    )
 
 
 def header_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,6 +126,11 @@ def key_fill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return present.join(F.broadcast(totals), "dataset").select("dataset", "key", "n_present", "n_records")
 
 
+def _utc_date(column: str):
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / 86_400_000_000).cast("int"))
+
+
 def late_upload_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files a load reads that landed after the batch date in their path, or whose path date is
     not a calendar date: dataset, path, path_date, staged_at, delay_days (NULL for a bad date)."""
@@ -134,88 +139,43 @@ def late_upload_report(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.concat_ws("-", F.get(parts, 1), F.get(parts, 2), F.get(parts, 3))
     dated = files.select(
         "dataset", "path", F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))).alias("path_date"), "staged_at"
-    ).withColumn("delay_days", F.datediff(F.to_date("staged_at"), F.col("path_date")))
+    ).withColumn("delay_days", F.datediff(_utc_date("staged_at"), F.col("path_date")))
     return dated.where(F.col("path_date").isNull() | (F.col("delay_days") > 0))
 
 
 # -- compatibility parse: the header is the first line of each scan partition ---------------------
-PARTITION_PARSE_SCHEMA = StructType(
-    [
-        StructField("dataset", StringType()),
-        StructField("partition_id", IntegerType()),
-        StructField("header_path", StringType()),
-        StructField("path", StringType()),
-        StructField("line_no", LongType()),
-        StructField("record", MapType(StringType(), StringType())),
-    ]
-)
-
-
-def _partition_parser(delimiter: str, quote: str):
-    """Per-partition parser for mapInPandas: the first non-blank line of the partition is the header."""
-    import re
-
-    import pandas as pd
-    from pyspark import TaskContext
-
-    field_rx = re.compile(csv.field_pattern(delimiter, quote))
-    body_rx = re.compile(csv.unquote_pattern(quote))
-
-    def fields_of(text: str) -> list[str]:
-        out = []
-        for raw in field_rx.findall(delimiter + text):
-            if raw.startswith(quote):
-                raw = body_rx.match(raw).group(1).replace(quote * 2, quote)
-            out.append(raw)
-        return out
-
-    def parse(batches):
-        header = None
-        header_path = None
-        pid = TaskContext.get().partitionId()
-        for batch in batches:
-            rows = []
-            for path, line_no, line in zip(batch["path"], batch["line_no"], batch["line"]):
-                text = line[:-1] if line.endswith("\r") else line
-                if text.strip(" ") == "":
-                    continue
-                if header is None:
-                    names = [f.upper() for f in fields_of(text.removeprefix(csv.BYTE_ORDER_MARK))]
-                    last = {n: i for i, n in enumerate(names)}
-                    header = sorted(last.items(), key=lambda kv: kv[1])
-                    header_path = path
-                    continue
-                fields = fields_of(text)
-                record = {n: fields[i] for n, i in header if i < len(fields) and fields[i] != ""}
-                rows.append((path.split("/", 1)[0], pid, header_path, path, int(line_no), record))
-            if rows:
-                yield pd.DataFrame(rows, columns=PARTITION_PARSE_SCHEMA.fieldNames())
-
-    return parse
-
-
-def parse_by_partition(lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, delimiter: str = ",", quote: str = '"') -> DataFrame:
-    """Records of the files a load reads, with each scan partition's first line as header.
-
-    The partitions are the scan's own splits, sorted by path and line number inside each split, so
-    no data moves and a large file spread over several splits gets a "header" per split, just as a
-    table function that keeps its header per partition behaves when a file is not read in one
-    piece. Files are never gathered into one task for it. Per-partition state needs an iterator
-    over the partition, hence ``mapInPandas``.
+def parse_by_partition(scan: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, delimiter: str = ",", quote: str = '"') -> DataFrame:
+    """Records of the files a load reads, with the first non-blank line of each partition as its header.
+
+    ``scan`` is a line table with ``partition_id`` and ``row``, the line's place in that partition. A large
+    file spread over several partitions gets a "header" in each, as with a table function that keeps its
+    header per partition. Text after a closing quote belongs to the field. Only the place of each header
+    is aggregated; lines are joined with it where they are.
     """
-    files = ingest.latest_uploads(ingest.upload_stats(lines.where(matches_dataset(datasets, pattern)))).select("path", "staged_at")
-    scan = ingest.join_side_table(lines.where(matches_dataset(datasets, pattern)), files, ["path", "staged_at"]).select("path", "line_no", "line")
-    return scan.sortWithinPartitions("path", "line_no").mapInPandas(_partition_parser(delimiter, quote), PARTITION_PARSE_SCHEMA)
+    matching = scan.where(matches_dataset(datasets, pattern))
+    files = ingest.latest_uploads(ingest.upload_stats(matching)).select("path", "staged_at")
+    lines = ingest.prepared_lines(ingest.join_side_table(matching, files, ["path", "staged_at"])).where(~F.col("blank"))
+    lines = lines.withColumn("dataset", dataset_of("path"))
+    keys = ["dataset", "partition_id"]
+    first = lines.groupBy(*keys).agg(F.min("row").alias("row"))
+    names = F.transform(csv.split_lenient(csv.strip_byte_order_mark(F.col("text")), delimiter, quote), lambda f: F.upper(f))
+    headers = ingest.join_side_table(lines, first, [*keys, "row"]).select(
+        *keys, F.col("row").alias("header_row"), F.col("path").alias("header_path"), names.alias("names")
+    )
+    headers = headers.withColumn("positions", csv.last_positions(F.col("names")))
+    records = ingest.join_side_table(lines, headers, keys).where(F.col("row") > F.col("header_row"))
+    record = csv.zip_record(F.col("names"), F.col("positions"), csv.split_lenient(F.col("text"), delimiter, quote))
+    return records.select("dataset", "partition_id", "header_path", "path", "line_no", record.alias("record"))
 
 
 def partition_header_parse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse each dataset's scan with a header per scan partition (the table's own splits)."""
-    lines = spark.read.parquet(f"{source_dir.rstrip('/')}/stage_lines.parquet").select(*LINE_COLUMNS)
-    out = None
-    for dataset in DATASETS:
-        part = parse_by_partition(lines, [dataset])
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Parse each dataset's scan with a header per file block, the unit in which a scan is dealt out."""
+    lines = spark.read.parquet(f"{source_dir.rstrip('/')}/stage_lines.parquet").select(
+        *LINE_COLUMNS,
+        F.concat_ws(":", "_metadata.file_name", "_metadata.file_block_start").alias("partition_id"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    return parse_by_partition(lines)
 
 
 # -- equivalent SQL (DuckDB dialect) over the source table stage_lines ----------------------------

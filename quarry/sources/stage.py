@@ -23,6 +23,9 @@ DEFAULT_PATTERN = r".*\.csv\.gz"
 DATASETS = ("insurance", "steam")
 LINE_COLUMNS = ("path", "staged_at", "line_no", "line")
 
+# Scheme of a local file's address, which Spark writes with one slash or three.
+_SCHEME = "(?:file:/*(?=/))?"
+
 # Largest field the loader accepts, in characters; a longer field fails the load.
 MAX_FIELD_CHARS = 16_777_216
 
@@ -60,13 +63,18 @@ def current_staging(spark: SparkSession, stage_root: str, dataset: str) -> str |
 def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Read the files of one dataset folder of a stage into a line table.
 
-    When the dataset was staged by ``stage_csv``, only its current staging is read; otherwise every
-    file under ``<stage_root>/<dataset>/``. ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
+    Every file under ``<stage_root>/<dataset>/`` is read, but for the folders of ``stage_csv`` that a later
+    staging replaced. ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
     file is split over several tasks: each split's line count is summed over the splits before it,
     a per-split table (one row per file block) that is checkpointed and joined back, broadcast
     only when measured small, so the lines themselves are never shuffled for it.
     """
-    folder = current_staging(spark, stage_root, dataset) or f"{stage_root.rstrip('/')}/{dataset}"
+    folder = f"{stage_root.rstrip('/')}/{dataset}"
+    # As Spark names the files, so that a folder of the same name further down stays in the path.
+    java_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    prefix = java_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(java_path).toUri().toString()
+    staging = (current_staging(spark, stage_root, dataset) or "").rsplit("/", 1)[-1]
+    current = ~F.col("path").startswith(f"{dataset}/staged-") | F.col("path").startswith(f"{dataset}/{staging}/")
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
@@ -78,8 +86,8 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
             F.monotonically_increasing_id().alias("rid"),
             F.col("value").alias("line"),
         )
-        .withColumn("path", F.concat(F.lit(f"{dataset}/"), F.regexp_extract("file", f".*/{re.escape(dataset)}/(.*)$", 1)))
-        .where(matches_dataset([dataset], pattern))
+        .withColumn("path", F.concat(F.lit(f"{dataset}/"), F.regexp_replace("file", f"^{_SCHEME}{re.escape(re.sub(_SCHEME, '', prefix))}/", "")))
+        .where(matches_dataset([dataset], pattern) & current)
     )
     splits = scan.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -39,11 +39,6 @@ CATALOG_SCHEMA = StructType(
 ENTRY_SCHEMA = StructType([f for f in CATALOG_SCHEMA.fields if f.name not in ("table_name", "seq")])
 _SEQ_FOLDER = re.compile(r"/seq=(\d+)/")
 
-# Versions this process published, by (root, table). With one writer per table the writer always
-# knows the newest version; tables written elsewhere are looked up in the catalog.
-_PUBLISHED: dict[tuple[str, str], "Version"] = {}
-
-
 @dataclass(frozen=True)
 class Version:
     table_name: str
@@ -63,9 +58,6 @@ class TableStore:
     # -- reading -----------------------------------------------------------------------------
     def current(self, name: str) -> Version | None:
         """The newest published version of a table, or None if it was never created."""
-        known = _PUBLISHED.get((self.root, name))
-        if known is not None:
-            return known
         try:
             files = self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.catalog_dir}/table_name={name}").inputFiles()
         except AnalysisException:
@@ -117,8 +109,6 @@ class TableStore:
             )
             entry = row if entry is None else entry.unionByName(row)
         entry.coalesce(1).write.mode("append").partitionBy("table_name", "seq").parquet(self.catalog_dir)
-        for name, seq, dirs, schema in entries:
-            _PUBLISHED[(self.root, name)] = Version(name, seq, tuple(dirs), schema)
 
     def create(self, name: str, schema: StructType) -> None:
         """CREATE OR REPLACE TABLE: an empty table with this schema; old rows and schema are gone."""
@@ -171,15 +161,16 @@ class TableStore:
         self._publish(name, seq, list(version.data_dirs) + [folder], version.schema)
         return self.read(name)
 
-    def insert_batch(self, name: str, df: DataFrame, batch_id: int, by: str = "name") -> DataFrame:
+    def insert_batch(self, name: str, df: DataFrame, batch_id: int, by: str = "name", stream: str = "batch") -> DataFrame:
         """Append a micro-batch at most once and return its rows as stored.
 
-        A batch id already published is not written again; its stored rows are returned. A
+        A batch is known by its id and the ``stream`` it comes from, so several streams may fill a table.
+        One that is already published is not written again; its stored rows are returned. A
         replayed batch (after a failure between write and publish) gets a fresh folder, so nothing
         is overwritten or deleted; only the published folder is ever read.
         """
         version = self.current(name)
-        tag = f"/b{batch_id:012d}-"
+        tag = f"/{stream}-b{batch_id:012d}-"
         if version is not None:
             done = [d for d in version.data_dirs if tag in d]
             if done:

@@ -47,15 +47,3 @@ def test_field_size_check_aggregates_without_sorting(spark, data_root):
 
     plan = _plan(stage_reports.field_size_check(spark, f"{data_root}/sf0.001"))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
-
-
-def test_header_search_reads_text_only_for_the_head_of_each_file(spark, data_root):
-    lines = spark.read.parquet(f"{data_root}/sf0.001/stage_lines.parquet")
-    plan = _plan(ingest.head_headers(lines.where(matches_dataset(["insurance"])), head_lines=1000))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
-    scans = [line for line in plan.split("\n") if "FileScan" in line]
-    assert len(scans) == 2
-    # One scan covers every line and reads no text; the other reads text only under the pushed head bound.
-    narrow = [line for line in scans if line.endswith("ReadSchema: struct<path:string,staged_at:timestamp,line_no:bigint>")]
-    bounded = [line for line in scans if "LessThanOrEqual(line_no," in line and "line:string" in line]
-    assert len(narrow) == 1 and len(bounded) == 1

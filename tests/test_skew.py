@@ -36,14 +36,14 @@ def _expected(rows):
     return want
 
 
-@pytest.mark.parametrize("max_rows", [joins.BROADCAST_MAX_ROWS, 0])
-def test_hot_file_is_parsed_exactly_by_many_tasks(spark, monkeypatch, max_rows):
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", max_rows)
+@pytest.mark.parametrize("max_bytes", [joins.BROADCAST_MAX_BYTES, 0])
+def test_hot_file_is_parsed_exactly_by_many_tasks(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", max_bytes)
     rows = _lines()
     lines = spark.createDataFrame(rows, "path string, staged_at timestamp, line_no long, line string").repartition(8)
     records = ingest.parse_records(lines, ["insurance", "steam"])
     plan = records._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == (max_rows > 0)
+    assert ("BroadcastHashJoin" in plan) == (max_bytes > 0)
     tagged = records.withColumn("task", F.spark_partition_id()).collect()
     got = Counter((r.path, r.line_no, tuple(sorted(r.record.items()))) for r in tagged)
     assert got == _expected(rows)

@@ -1,8 +1,11 @@
 """Stage jobs against the plain-Python statement of the rules, on the small and the odd tables."""
 
+import datetime
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quarry.plans import stage_reports
 from tests.bruteforce import parse_upload, read_uploads
@@ -55,7 +58,6 @@ def test_field_size_check(spark, data_root):
 
 
 def test_field_size_limit_fails_naming_the_file(spark, data_root):
-    from pyspark.errors import PySparkException
 
     with pytest.raises(PySparkException, match="insurance/|steam/"):
         stage_reports.field_size_check(spark, f"{data_root}/sf0.001", max_field_chars=5).collect()
@@ -85,33 +87,37 @@ def test_header_layouts_count_every_file(spark, data_root):
     assert {(r.path.split("/")[0], tuple(r.names)) for r in files} == {(r.dataset, tuple(r.names)) for r in layouts}
 
 
-def test_partition_parse_uses_first_line_of_each_partition(spark, data_root):
-    lines = stage_reports._lines(spark, f"{data_root}/sf0.001")
-    rows = stage_reports.parse_by_partition(lines.coalesce(1), ["insurance"]).collect()
-    uploads = {k: v for k, v in read_uploads(f"{data_root}/sf0.001/stage_lines.parquet").items() if k[0].startswith("insurance/")}
-    ordered = [(p, n, t) for (p, _), v in sorted(uploads.items()) for n, t in v]
-    non_blank = [(p, n, t) for p, n, t in ordered if t.removesuffix("\r").strip(" ")]
-    # One partition: the first file's header serves every file; later headers are data rows.
-    assert {r.header_path for r in rows} == {non_blank[0][0]}
-    assert sorted((r.path, r.line_no) for r in rows) == sorted((p, n) for p, n, _ in non_blank[1:])
-
-
-def test_partition_parse_takes_one_header_per_split(spark, data_root):
-    lines = stage_reports._lines(spark, f"{data_root}/sf0.01").repartition(5)
-    rows = stage_reports.parse_by_partition(lines, ["insurance"]).collect()
-    uploads = {k: v for k, v in read_uploads(f"{data_root}/sf0.01/stage_lines.parquet").items() if k[0].startswith("insurance/")}
-    non_blank = sum(1 for v in uploads.values() for _, t in v if t.removesuffix("\r").strip(" "))
-    by_split = {}
-    for r in rows:
-        by_split.setdefault(r.partition_id, set()).add(r.header_path)
-    # Every split has exactly one header line, and it is not emitted as a record.
-    assert all(len(h) == 1 for h in by_split.values())
-    assert len(rows) + len(by_split) == non_blank
-
-
-@pytest.mark.parametrize("head_lines", [1, 2, 1000])
-def test_header_search_past_the_head_of_a_file(spark, head_lines):
-    """Files whose first lines are blank are searched again past the head; all give the first non-blank line."""
+def test_partition_parse_takes_one_header_per_partition(spark):
+    rows = [  # invented lines in two partitions; the second begins in the middle of a file
+        (0, 0, "insurance/a.csv.gz", 1, " "),
+        (0, 1, "insurance/a.csv.gz", 2, "\ufeffage,note,Age"),
+        (0, 2, "insurance/a.csv.gz", 3, '1,"x"y,"a ""b"", c"\r'),
+        (1, 7, "insurance/a.csv.gz", 4, "k,l"),
+        (1, 8, "insurance/a.csv.gz", 5, '"open, 2'),
+        (1, 9, "insurance/b.csv.gz", 1, "age,,z"),
+    ]
+    lines = spark.createDataFrame(rows, "partition_id int, row long, path string, line_no long, line string")
+    lines = lines.withColumn("staged_at", F.lit("2024-01-01").cast("timestamp"))
+    parsed = stage_reports.parse_by_partition(lines)
+    assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.partition_id, r.path, r.line_no, r.record) for r in parsed.collect()) == [
+        (0, "insurance/a.csv.gz", 3, {"NOTE": "xy", "AGE": 'a "b", c'}),
+        (1, "insurance/a.csv.gz", 5, {"K": "open, 2"}),
+        (1, "insurance/b.csv.gz", 1, {"K": "age"}),
+    ]
+
+
+def test_long_field_fails_on_any_line_and_when_counted(spark, tmp_path):
+    at = datetime.datetime(2024, 1, 1)
+    rows = [("insurance/a.csv.gz", at, 1, "age"), ("insurance/a.csv.gz", at, 2**32 + 5, "9" * 500), ("insurance/a.csv.gz", at, 2**33, "9" * 500)]
+    spark.createDataFrame(rows, "path string, staged_at timestamp, line_no long, line string").write.parquet(f"{tmp_path}/stage_lines.parquet")
+    found = stage_reports.field_size_check(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [("insurance/a.csv.gz", 500, 2**32 + 5)]
+    with pytest.raises(PySparkException, match="insurance/a"):
+        stage_reports.field_size_check(spark, str(tmp_path), max_field_chars=100).count()
+
+
+def test_header_is_the_first_line_with_text(spark):
     from quarry.operators import ingest
 
     rows = [
@@ -128,6 +134,4 @@ def test_header_search_past_the_head_of_a_file(spark, head_lines):
     lines = spark.createDataFrame(rows, "path string, line_no long, staged_at string, line string").selectExpr(
         "path", "line_no", "cast(staged_at as timestamp) as staged_at", "line"
     )
-    got = {(r.path, r.header_line_no) for r in ingest.header_line_numbers(lines, head_lines).collect()}
-    want = {(r.path, r.header_line_no) for r in ingest.upload_stats(lines).collect()}
-    assert got == want == {("insurance/a.csv", 3), ("insurance/b.csv", 1), ("insurance/c.csv", None), ("insurance/d.csv", 2)}
+    assert {(r.path, r.header_line_no) for r in ingest.upload_stats(lines).collect()} == {("insurance/a.csv", 3), ("insurance/b.csv", 1), ("insurance/c.csv", None), ("insurance/d.csv", 2)}

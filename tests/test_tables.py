@@ -51,9 +51,6 @@ def test_a_fresh_reader_finds_the_newest_version(spark):
     for n in range(1, 6):
         writer.replace("t", spark.range(n))
     writer.replace_all({"u": spark.range(7), "t": spark.range(9)})
-    from quarry.sources import tables
-
-    tables._PUBLISHED.clear()
     reader = TableStore(spark, root)
     assert reader.read("t").count() == 9 and reader.read("u").count() == 7
     assert not reader.exists("v")
