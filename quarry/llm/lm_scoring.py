@@ -1,8 +1,8 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the corpus at large.
 
 Two models of words and word pairs, one of the target documents and one of all documents, share one
-vocabulary: the slots to which words and pairs are hashed, half of them for each. Their number follows the
-size of the corpus up to a fixed bound, so the models can be broadcast and texts are scored where they lie.
+vocabulary: the slots to which words and pairs are hashed, half of them for each. Their number is fixed, so
+the models can be broadcast whatever the size of the corpus, and texts are scored where they lie.
 Counts cover every document; those of the larger corpus are scaled to the size of the target, so both
 models smooth alike. (Moore and Lewis,
 "Intelligent Selection of Language Model Training Data", 2010; hashed n-grams as in Xie et al., "Data
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.storage import read_table
 
-#: Slots are 2**bits: about one for each 256 bytes of text, and 2**23 (64 MB for both models) at most.
-LEAST_BITS, MOST_BITS, BYTES_PER_SLOT = 12, 23, 256
+#: Slots are 2**SLOT_BITS, at 4 bytes for each model: 16 MB for both.
+SLOT_BITS = 21
 #: Share of a word's loss that comes from the pair it ends; the rest comes from the word alone.
 PAIR_WEIGHT = 0.5
 
@@ -33,8 +33,8 @@ _START = 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, for multiplicative hashing
 
 
-def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes * _SPREAD >> np.uint64(64 - bits)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * _SPREAD >> np.uint64(65 - SLOT_BITS)).astype(np.int64)
 
 
 def _portions(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -48,33 +48,24 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray]]:
             first, held = at + 1, []
 
 
-def _ngrams(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slots of all words, slots of the pairs that end at each word, and which words are start marks."""
     pairs = np.concatenate([[np.uint64(0)], hashes[:-1]]) * _SPREAD + hashes + np.uint64(1)
-    return _slots(hashes, bits - 1), _slots(pairs, bits - 1) + (1 << bits - 1), hashes == _START
-
-
-def _count(bits: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of a task, in blocks of slots, for the target (row 0) and for all texts (row 1)."""
-        counts = np.zeros((2, 1 << bits), np.int64)
-        for batch in batches:
-            in_target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for first, _, hashes in _portions(batch.column(0).to_pylist()):
-                words, pairs, starts = _ngrams(hashes, bits)
-                chosen = in_target[first - 1 + np.cumsum(starts)]
-                for row, some in ((0, chosen), (1, slice(None))):
-                    counts[row] += np.bincount(words[some], minlength=1 << bits)
-                    counts[row] += np.bincount(pairs[some][~starts[some]], minlength=1 << bits)
-        blocks = counts.reshape(2, -1, 1 << _BLOCK_BITS)
-        for row in (0, 1):
-            used = np.flatnonzero(blocks[row].any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used * 2 + row), pa.array([blocks[row, block].tobytes() for block in used], pa.binary())],
-                names=["block", "counts"],
-            )
-
-    return count
+    return _slots(hashes), _slots(pairs) + (1 << SLOT_BITS - 1), hashes == _START
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a task in blocks of slots."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for _, _, hashes in _portions(batch.column(0).to_pylist()):
+            words, pairs, starts = _ngrams(hashes)
+            counts += np.bincount(np.concatenate([words, pairs[~starts]]), minlength=len(counts))
+    blocks = counts.reshape(-1, 1 << _BLOCK_BITS)
+    used = np.flatnonzero(blocks.any(axis=1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(used), pa.array([blocks[block].tobytes() for block in used], pa.binary())], names=["block", "counts"]
+    )
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,87 +80,84 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def mark_targets(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", to: str = "in_target") -> DataFrame:
-    """``docs`` with a column that tells whether the id is in ``targets``."""
-    marks = targets.select(F.col(id_col).alias("_target_id"), F.lit(True).alias("_is_target")).distinct()
-    joined = docs.join(marks, F.col(id_col) == F.col("_target_id"), "left")
-    return joined.withColumn(to, F.coalesce("_is_target", F.lit(False))).select(*(c for c in docs.columns if c != to), to)
-
-
-def ngram_counts(docs: DataFrame, n_bytes: int, text_col: str = "text", target_col: str = "in_target") -> np.ndarray:
-    """Slot counts of the target documents (row 0) and of all (row 1), given the size of all texts."""
-    bits = min(MOST_BITS, max(LEAST_BITS, (n_bytes // BYTES_PER_SLOT).bit_length()))
-    rows = docs.select(text_col, target_col)
-    blocks = rows.mapInArrow(_count(bits), "block long, counts binary").repartition("block")
-    counts = np.zeros((2, 1 << bits - _BLOCK_BITS, 1 << _BLOCK_BITS), np.float32)
+def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """How often the words and word pairs of all texts fill each slot."""
+    blocks = docs.select(text_col).mapInArrow(_count, "block long, counts binary").repartition("block")
+    counts = np.zeros((1 << SLOT_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), np.float32)
     for row in blocks.mapInArrow(_add_blocks, "block long, counts binary").toLocalIterator():
-        counts[row.block % 2, row.block // 2] = np.frombuffer(row.counts, np.float32)
-    return counts.reshape(2, -1)
+        counts[row.block] = np.frombuffer(row.counts, np.float32)
+    return counts.reshape(-1)
 
 
-def _own_counts(texts: np.ndarray, words: np.ndarray, pairs: np.ndarray, starts: np.ndarray, bits: int):
+def _own_counts(texts: np.ndarray, words: np.ndarray, pairs: np.ndarray, starts: np.ndarray):
     """How often the text of each word itself filled the slot of that word, and of the pair it ends."""
-    keys = np.concatenate([words, np.where(starts, -1, pairs)]) + np.tile(texts << bits + 1, 2)
+    keys = np.concatenate([words, np.where(starts, -1, pairs)]) + np.tile(texts << SLOT_BITS + 1, 2)
     _, at, n = np.unique(keys, return_inverse=True, return_counts=True)
     return n[at[: len(words)]], n[at[len(words) :]]
 
 
-def _losses(words: np.ndarray, pairs: np.ndarray, n_words: float, n_slots: int) -> np.ndarray:
+def _losses(words: np.ndarray, pairs: np.ndarray, n_words: float) -> np.ndarray:
     """Loss of each word, from the smoothed counts of the words and of the pairs they end."""
-    all_counts = np.log(n_words + n_slots / 2)
+    all_counts = np.log(n_words + (1 << SLOT_BITS - 1))
     return all_counts - PAIR_WEIGHT * np.log(pairs + 1) - (1 - PAIR_WEIGHT) * np.log(words + 1)
 
 
-def with_losses(
-    docs: DataFrame, counts: np.ndarray, text_col: str = "text", target_col: str = "in_target", to: str = "lm"
-) -> DataFrame:
-    """``docs`` with a struct: n_words, target_loss and background_loss (nats per word; null without words).
+def with_losses(docs: DataFrame, target: np.ndarray, background: np.ndarray, text_col: str = "text", to: str = "lm") -> DataFrame:
+    """``docs`` with the losses of each text in nats per word, null without words, as a struct.
 
-    ``docs`` must be among the documents that were counted: each text is scored without its own counts,
-    else both models would know it by heart.
+    n_words; target_loss, for a text outside of the target; target_member_loss, for one that the target
+    counts hold; background_loss. The last two leave out the text's own counts, else the models would know
+    it by heart; all documents must be among those counted for the background.
     """
-    sizes = counts.sum(axis=1, dtype=np.float64)
-    n_words = sizes[0] / 2  # a word and the pair that it ends count once each
-    scale = np.float32(sizes[0] / sizes[1]) if sizes[1] else np.float32(0)
-    models = docs.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(texts: pd.Series, in_target: pd.Series) -> pd.DataFrame:
-        both, parts = models.value, [np.empty((3, 0))]
-        n_slots, chosen = both.shape[1], in_target.to_numpy(bool)
-        bits = n_slots.bit_length() - 1
-        for first, _, hashes in _portions(texts.tolist()):
-            words, pairs, starts = _ngrams(hashes, bits)
+    n_words = target.sum(dtype=np.float64) / 2  # a word and the pair that it ends count once each
+    scale = np.float32(target.sum(dtype=np.float64) / max(1.0, background.sum(dtype=np.float64)))
+    models = docs.sparkSession.sparkContext.broadcast((target, background))
+
+    @F.pandas_udf("n_words long, target_loss double, target_member_loss double, background_loss double")
+    def losses(texts: pd.Series) -> pd.DataFrame:
+        parts = [np.empty((4, 0))]
+        for _, _, hashes in _portions(texts.tolist()):
+            words, pairs, starts = _ngrams(hashes)
             heads = np.flatnonzero(starts)
             n = np.diff([*heads, len(hashes)]) - 1
-            numbers = np.cumsum(starts) - 1
-            own_words, own_pairs = _own_counts(numbers, words, pairs, starts, bits)
+            own_words, own_pairs = _own_counts(np.cumsum(starts), words, pairs, starts)
             rows = [n]
-            for model, own, weight in ((both[0], chosen[first + numbers], 1), (both[1], 1, scale)):
-                seen = [np.maximum(model[s] - k * own, 0) * weight for s, k in ((words, own_words), (pairs, own_pairs))]
-                sums = np.add.reduceat(np.where(starts, 0, _losses(*seen, n_words, n_slots)), heads)
+            for model, own, weight in ((models.value[0], 0, 1), (models.value[0], 1, 1), (models.value[1], 1, scale)):
+                seen = [np.maximum(model[s] - own * k, 0) * weight for s, k in ((words, own_words), (pairs, own_pairs))]
+                sums = np.add.reduceat(np.where(starts, 0, _losses(*seen, n_words)), heads)
                 rows.append(np.where(n > 0, sums / np.maximum(n, 1), np.nan))
             parts.append(np.stack(rows))
-        n, target, background = np.concatenate(parts, axis=1)
-        return pd.DataFrame({"n_words": n.astype(np.int64), "target_loss": target, "background_loss": background})
+        n, *found = np.concatenate(parts, axis=1)
+        names = ("target_loss", "target_member_loss", "background_loss")
+        return pd.DataFrame({"n_words": n.astype(np.int64), **dict(zip(names, found, strict=True))})
+
+    return docs.withColumn(to, losses(docs[text_col]))
 
-    return docs.withColumn(to, losses(docs[text_col], docs[target_col]))
+
+def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per document (doc_id, text): n_words, target_loss, background_loss and loss_difference.
+
+    ``targets`` has the ids (doc_id) of the target documents. A lower difference is closer to them. Only
+    the target's texts are looked up by a join; the scores find their ids afterwards, without the texts.
+    """
+    marks = targets.select("doc_id", F.lit(True).alias("in_target")).distinct()
+    # One way for every size of the target: a broadcast would have to be bounded.
+    chosen = docs.select("doc_id", "text").join(marks.hint("merge"), "doc_id", "left_semi")
+    lm = with_losses(docs.select("doc_id", "text"), ngram_counts(chosen), ngram_counts(docs)).select("doc_id", "lm.*")
+    target_loss = F.when(F.col("in_target"), F.col("target_member_loss")).otherwise(F.col("target_loss"))
+    return lm.join(marks, "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        target_loss.alias("target_loss"),
+        "background_loss",
+        (target_loss - F.col("background_loss")).alias("loss_difference"),
+    )
 
 
 def target_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How close every document is to those labelled as good: lower loss_difference, closer.
+    """How close every document is to those labelled as good.
 
     A fifth of the documents, by checksum of the id, never counts as target, to measure on.
     """
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     good = read_table(spark, source_dir, "labels").filter("quality = 1 and crc32(cast(doc_id as string)) % 5 <> 0")
-    marked = mark_targets(docs, good)
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lm = F.col("lm")
-    return with_losses(marked, ngram_counts(marked, n_bytes)).select(
-        "doc_id",
-        lm["n_words"].alias("n_words"),
-        lm["target_loss"].alias("target_loss"),
-        lm["background_loss"].alias("background_loss"),
-        (lm["target_loss"] - lm["background_loss"]).alias("loss_difference"),
-    )
+    return score_against_target(read_table(spark, source_dir, "documents"), good)

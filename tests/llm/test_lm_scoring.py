@@ -12,14 +12,12 @@ def test_counts_cover_every_text(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_WORDS_AT_ONCE", 7)
     texts = [None, "", "a b", "A b a b", "c " * 50]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], DOCS).repartition(3)
-    docs = lm_scoring.mark_targets(docs, spark.createDataFrame([(3,), (3,), (None,)], "doc_id long"))
-    assert docs.columns == ["doc_id", "text", "lm", "in_target"]
-    counts = lm_scoring.ngram_counts(docs, 60)
+    counts = lm_scoring.ngram_counts(docs)
     words = [len((t or "").split()) for t in texts]
-    assert counts.sum(axis=1).tolist() == [1 + 2 * words[3], len(texts) + 2 * sum(words)]
-    rows = lm_scoring.with_losses(docs, counts, to="found").collect()
-    assert {r.doc_id: r.found.n_words for r in rows} == dict(enumerate(words))
-    assert all((r.found.target_loss is None) == (r.found.n_words == 0) for r in rows)
+    assert counts.sum() == len(texts) + 2 * sum(words)
+    rows = lm_scoring.score_against_target(docs, spark.createDataFrame([(3,), (3,), (None,)], "doc_id long")).collect()
+    assert {r.doc_id: r.n_words for r in rows} == dict(enumerate(words))
+    assert all((r.target_loss is None) == (r.n_words == 0) for r in rows)
 
 
 def test_texts_like_the_target_score_lower(spark):
@@ -27,9 +25,8 @@ def test_texts_like_the_target_score_lower(spark):
     topics = [["the", "of", *(f"{name}{i}" for i in range(60))] for name in ("sea", "sky")]
     docs = [(i, " ".join(rng.choices(topics[i % 2], k=80)), "x", "y") for i in range(400)]
     frame = spark.createDataFrame(docs, DOCS)
-    frame = lm_scoring.mark_targets(frame, frame.filter("doc_id % 2 = 0 and doc_id < 200"))
-    found = lm_scoring.with_losses(frame, lm_scoring.ngram_counts(frame, 10**6), to="m").collect()
-    gap = {r.doc_id: r.m.target_loss - r.m.background_loss for r in found}
+    found = lm_scoring.score_against_target(frame, frame.filter("doc_id % 2 = 0 and doc_id < 200")).collect()
+    gap = {r.doc_id: r.loss_difference for r in found}
     assert max(v for k, v in gap.items() if k % 2 == 0) < min(v for k, v in gap.items() if k % 2)
 
 
@@ -43,5 +40,5 @@ def test_held_out_good_documents_rank_lower(spark, data_root):
 
 
 def test_empty_tables(spark):
-    docs = lm_scoring.mark_targets(spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long"))
-    assert lm_scoring.with_losses(docs, lm_scoring.ngram_counts(docs, 0)).count() == 0
+    docs, none = spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long")
+    assert lm_scoring.score_against_target(docs, none).count() == 0
