@@ -234,7 +234,8 @@ def drop_near_copies(
     """``docs`` with one document of each group of near copies: the one with the smallest id."""
     groups = group_near_copies(docs, words, distance, id_col, text_col)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    kept = stored(kept.distinct(), "kept-documents")
+    # The ids grow with the corpus: a sort-merge join at every size, never a broadcast.
+    kept = stored(kept.distinct(), "kept-documents").hint("merge")
     return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
 
 
