@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +25,8 @@ from quarry.llm.storage import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of distinct chunks that a worker keeps; beyond them it starts a new table.
 TABLE_CHARS = 16 << 20
+#: Characters of text whose new chunks are segmented in one call, which has a high fixed cost.
+GROUP_CHARS = 1 << 20
 
 _MARKER = "▁"
 _CHUNK = re.compile(" *[^ ]+| +")
@@ -33,6 +37,12 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _chunks(text: str) -> list[str]:
+    """The chunks of a text, each without its first marker, which the library puts back."""
+    words = text.split(" ")
+    return [chunk[1:] for chunk in _CHUNK.findall(" " + text)] if "" in words else words
+
+
 class ChunkCodec:
     """Encodes texts exactly as the library does, without begin and end ids."""
 
@@ -43,29 +53,33 @@ class ChunkCodec:
             raise ValueError(f"{path} has pieces that cross white space: its texts cannot be cut into chunks")
         if self.model.normalize(" a  Ａ ") != f"{_MARKER * 2}a{_MARKER * 2}Ａ{_MARKER}":
             raise ValueError(f"{path} changes texts before it segments them")
+        self.lone_marker = self.model.piece_to_id(_MARKER)
         self.table: dict[str, bytes] = {}
         self.held = 0
 
-    def _segment(self, chunk: str) -> bytes:
-        """Ids of a chunk as 32-bit integers; the library itself puts the first marker back."""
-        ids = self.model.encode(chunk[1:]) if len(chunk) > 1 else [self.model.piece_to_id(_MARKER)]
-        return np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as 32-bit integers."""
-        if not text:
-            return b""
-        table, parts = self.table, []
-        for chunk in _CHUNK.findall(" " + text.replace(_MARKER, " ")):
-            ids = table.get(chunk)
-            if ids is None:
-                if self.held > TABLE_CHARS:
-                    table.clear()
-                    self.held = 0
-                ids = table[chunk] = self._segment(chunk)
-                self.held += len(chunk)
-            parts.append(ids)
-        return b"".join(parts)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text as 32-bit integers; none for a null or empty one."""
+        group: list[list[str]] = []
+        size = 0
+        for text in texts:
+            group.append(_chunks(text.replace(_MARKER, " ")) if text else [])
+            size += len(text or "")
+            if size > GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+        """Segment the chunks that the table lacks in one call, then join the ids of each text."""
+        if self.held > TABLE_CHARS:
+            self.table.clear()
+            self.held = 0
+        new = list(set().union(*group).difference(self.table))
+        for chunk, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
+            self.table[chunk] = array("i", ids or [self.lone_marker]).tobytes()
+        self.held += sum(map(len, new))
+        for chunks in group:
+            yield b"".join(map(self.table.__getitem__, chunks))
 
 
 @lru_cache(maxsize=1)
@@ -80,7 +94,7 @@ def with_token_ids(docs: DataFrame, path: str, text_col: str = "text", to: str =
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(path)
-        found = [codec.encode(text.as_py()) for text in texts]
+        found = list(codec.encode(text.as_py() for text in texts))
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -93,7 +107,9 @@ def with_decoded_text(docs: DataFrame, path: str, ids_col: str = "token_ids", to
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         model = _codec(path).model
-        return pa.array([model.decode(row.as_py() or []) or "" for row in ids], pa.string())
+        # Through numpy: as_py() would make an Arrow scalar of every id.
+        rows = (row.values.to_numpy().tolist() if row.is_valid and len(row.values) else None for row in ids)
+        return pa.array([model.decode(row) if row else "" for row in rows], pa.string())
 
     return docs.withColumn(to, decode(docs[ids_col]))
 

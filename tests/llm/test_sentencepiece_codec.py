@@ -20,13 +20,14 @@ def made_up_texts():
     return [None, "", " ", "  ", "\n", "▁", " a", "a ", "word " * 20_000, "x" * 20_000, " " * 5_000, *texts]
 
 
-@pytest.mark.parametrize("table_chars", [codec.TABLE_CHARS, 50])
-def test_same_ids_as_the_library(library, monkeypatch, table_chars):
+@pytest.mark.parametrize(("table_chars", "group_chars"), [(codec.TABLE_CHARS, codec.GROUP_CHARS), (50, 200)])
+def test_same_ids_as_the_library(library, monkeypatch, table_chars, group_chars):
     monkeypatch.setattr(codec, "TABLE_CHARS", table_chars)
+    monkeypatch.setattr(codec, "GROUP_CHARS", group_chars)
     own = codec.ChunkCodec(codec.model_path())
-    for text in made_up_texts():
-        want = library.encode(text or "")
-        assert memoryview(own.encode(text)).cast("i").tolist() == want, repr(text)[:200]
+    texts = made_up_texts()
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert memoryview(ids).cast("i").tolist() == library.encode(text or ""), repr(text)[:200]
 
 
 def test_columns_round_trip(spark, library):
