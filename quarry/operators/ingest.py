@@ -127,13 +127,17 @@ def parse_records(
     quote: str = '"',
     max_field_chars: int | None = MAX_FIELD_CHARS,
     latest_only: bool = True,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Raw records: dataset, path, staged_at, line_no, record (map of kept names to non-empty text).
 
+    ``headers`` (as ``file_headers`` returns them) are looked for in the lines unless given.
+
     An all-empty line gives an empty map; header-only files give no rows. With ``max_field_chars``
     set, a longer field fails the load, naming its file.
     """
-    headers = file_headers(lines, datasets, pattern, delimiter, quote, latest_only)
+    if headers is None:
+        headers = file_headers(lines, datasets, pattern, delimiter, quote, latest_only)
     d = data_lines(lines, headers, datasets, pattern)
     d = d.withColumn("fields", csv.split_fields(F.col("text"), delimiter, quote))
     record = csv.zip_record(F.col("names"), F.col("positions"), F.col("fields"))

@@ -4,7 +4,8 @@ A stage holds one folder per dataset (``insurance/``, ``steam/``), each with gzi
 work on a line table with columns ``path`` (relative to the stage, first segment the dataset),
 ``staged_at`` (when that upload landed), ``line_no`` (1-based position in the upload) and ``line``
 (text without its ``\\n``). Such a table can come from a catalog (``read_line_table``) or from the
-files themselves (``read_stage_files``). ``stage_csv`` writes a dataset into a stage.
+files themselves (``read_stage_files``). ``stage_csv`` writes a dataset into a stage, ``stage_file``
+uploads files that exist already.
 """
 
 from __future__ import annotations
@@ -101,6 +102,26 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
     )
 
 
+def stage_file(spark: SparkSession, source: str, stage_root: str, dataset: str) -> str:
+    """Upload an existing CSV file, whose columns nobody needs to know yet, to ``<stage_root>/<dataset>/``.
+
+    The text stays as it is; a file that is not gzip yet is compressed on the way, as loads expect. It is
+    copied in small pieces. A name that the dataset already holds is refused, never overwritten.
+    Returns the path of the staged file.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    conf = spark._jsc.hadoopConfiguration()
+    old = hadoop.fs.Path(source)
+    packed = source.endswith(".gz")
+    new = hadoop.fs.Path(f"{stage_root.rstrip('/')}/{dataset}/{old.getName()}{'' if packed else '.gz'}")
+    text = old.getFileSystem(conf).open(old)
+    staged = new.getFileSystem(conf).create(new, False)
+    if not packed:
+        staged = hadoop.io.compress.CompressionCodecFactory(conf).getCodecByName("gzip").createOutputStream(staged)
+    hadoop.io.IOUtils.copyBytes(text, staged, conf, True)
+    return new.toString()
+
+
 def stage_csv(
     df: DataFrame,
     stage_root: str,

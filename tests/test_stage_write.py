@@ -1,13 +1,14 @@
 """Staging CSV files: round trip through the raw-load rules, replacement, refusal of line breaks."""
 
+import gzip
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
 from quarry.operators import ingest, typed
-from quarry.plans.insurance import POLICY_TEXT_COLUMNS
-from quarry.sources.stage import current_staging, read_stage_files, stage_csv
+from quarry.plans.insurance import POLICY_TEXT_COLUMNS, run_pipeline
+from quarry.sources.stage import current_staging, read_stage_files, stage_csv, stage_file
 from quarry.sources.workspace import new_workspace
 
 
@@ -60,3 +61,23 @@ def test_line_numbers_exact_when_a_file_is_split(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(1, "id,name")] + [(i + 1, f"{i},row {i}") for i in range(1, n)]
+
+
+def test_existing_files_to_summaries(spark, tmp_path):
+    # Made-up policies: one plain file, one gzip file with other columns first, one staged from a table.
+    root = f"{new_workspace(spark, 't-stage')}/stage"
+    columns = ["age", "sex", "bmi", "children", "smoker", "region", "charges"]
+    row = ("40", "male", "31.5", "0", "yes", "north", "300.5")
+    stage_csv(spark.createDataFrame([row], columns), root, "insurance", columns)
+    (tmp_path / "a.csv").write_text("age,sex,bmi,children,smoker,region,charges\n41,female,20,1,yes,north,100\n")
+    with gzip.open(tmp_path / "b.csv.gz", "wt") as file:
+        file.write("charges,region,smoker,children,bmi,sex,age\n900,south,yes,2,35,male,41\n")
+    staged = stage_file(spark, str(tmp_path / "a.csv"), root, "insurance")
+    assert staged.endswith("/insurance/a.csv.gz")
+    stage_file(spark, str(tmp_path / "b.csv.gz"), f"{root}/insurance", "insurance")  # a folder of the same name
+    with pytest.raises(Exception, match="already exists"):
+        stage_file(spark, str(tmp_path / "a.csv"), root, "insurance")
+
+    got = run_pipeline(spark, read_stage_files(spark, root, "insurance"), f"{root}-tables").collect()
+    smokers = {r.group_key: (float(r.min_charges), float(r.max_charges)) for r in got if "smoker" in r.summary}
+    assert smokers == {"north": (100.0, 300.5), "south": (900.0, 900.0)}
