@@ -1,12 +1,13 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the corpus at large.
 
-Two models of words and word pairs, one of the target documents and one of all documents, share one
-vocabulary: the slots to which words and pairs are hashed, half of them for each. Their number is fixed, so
-the models can be broadcast whatever the size of the corpus, and texts are scored where they lie.
-Counts cover every document; those of the larger corpus are scaled to the size of the target, so both
-models smooth alike. (Moore and Lewis,
-"Intelligent Selection of Language Model Training Data", 2010; hashed n-grams as in Xie et al., "Data
-Selection for Language Models via Importance Resampling", 2023.)
+Two models of words and word pairs, one of the target documents and one of all documents, count every word
+and pair by itself; nothing is left out or merged, whatever the size of the corpus. Counts of the larger
+corpus are scaled to the size of the target, so both models smooth alike. (Moore and Lewis, "Intelligent
+Selection of Language Model Training Data", 2010.)
+
+The counts stay spread over the cluster. Documents are dealt out to blocks of bounded size; each block sends
+the counts of its distinct n-grams to the parts that own them, and gets the sums over all blocks back in the
+same order. Blocks and parts grow in number with the corpus, not in size.
 """
 
 from __future__ import annotations
@@ -14,143 +15,195 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import read_table
 
-#: Slots are 2**SLOT_BITS, at 4 bytes for each model: 16 MB for both.
-SLOT_BITS = 21
+#: Text in one block of documents, in bytes.
+BLOCK_BYTES = 16 << 20
 #: Share of a word's loss that comes from the pair it ends; the rest comes from the word alone.
 PAIR_WEIGHT = 0.5
 
-_BLOCK_BITS = 12
 _WORDS_AT_ONCE = 1 << 20
 _START = 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, for multiplicative hashing
+_PAIR = np.uint64(1)  # the lowest bit of an n-gram's number: set for pairs, clear for words
+_LARGE = 255  # counts from here on do not fit a byte and are sent apart
 
+_COUNTS = "block int, part int, seen binary, seen_large binary, target binary, target_large binary"
+_REQUESTS = f"{_COUNTS}, ngrams binary"
+_TOTALS = ("n_words", "n_target_words", "distinct_words", "distinct_pairs")
+_ANSWERS = ", ".join([_COUNTS, *(f"{name} long" for name in _TOTALS)])
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * _SPREAD >> np.uint64(65 - SLOT_BITS)).astype(np.int64)
 
-
-def _portions(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Word hashes of consecutive texts as (first text, end, hashes); each text begins with a start mark."""
-    first, held = 0, []
-    for at, text in enumerate(texts):
+def _portions(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Word hashes of consecutive texts; each text begins with a start mark."""
+    held: list[int] = []
+    for text in texts:
         held.append(_START)
-        held += map(xxhash.xxh64_intdigest, (text or "").encode("utf-8", "surrogatepass").lower().split())
-        if len(held) > _WORDS_AT_ONCE or at == len(texts) - 1:
-            yield first, at + 1, np.array(held, np.uint64)
-            first, held = at + 1, []
-
-
-def _ngrams(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of all words, slots of the pairs that end at each word, and which words are start marks."""
-    pairs = np.concatenate([[np.uint64(0)], hashes[:-1]]) * _SPREAD + hashes + np.uint64(1)
-    return _slots(hashes), _slots(pairs) + (1 << SLOT_BITS - 1), hashes == _START
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of a task in blocks of slots."""
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for batch in batches:
-        for _, _, hashes in _portions(batch.column(0).to_pylist()):
-            words, pairs, starts = _ngrams(hashes)
-            counts += np.bincount(np.concatenate([words, pairs[~starts]]), minlength=len(counts))
-    blocks = counts.reshape(-1, 1 << _BLOCK_BITS)
-    used = np.flatnonzero(blocks.any(axis=1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array([blocks[block].tobytes() for block in used], pa.binary())], names=["block", "counts"]
+        words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
+        held += map(xxhash.xxh64_intdigest, words)
+        if len(held) > _WORDS_AT_ONCE:
+            yield np.array(held, np.uint64)
+            held = []
+    yield np.array(held, np.uint64)
+
+
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all words, then of the pairs that end at them; and for each word, which text it is from."""
+    hashes = np.concatenate(list(_portions(texts)))
+    starts = hashes == _START
+    pairs = (hashes[:-1] * _SPREAD + hashes[1:])[~starts[1:]] | _PAIR
+    return np.concatenate([hashes[~starts] & ~_PAIR, pairs]), (np.cumsum(starts) - 1)[~starts]
+
+
+def _cells(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """``values`` cut at ``edges`` into binary cells."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _values(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_pylist()), kind)
+
+
+def _count_cells(name: str, counts: np.ndarray, edges: np.ndarray) -> dict[str, pa.Array]:
+    """Counts in a byte each; the few that need more follow in a column of their own."""
+    large = counts >= _LARGE
+    before = np.concatenate([[0], np.cumsum(large)])
+    small = np.minimum(counts, _LARGE).astype(np.uint8)
+    return {name: _cells(small, edges), f"{name}_large": _cells(counts[large], before[edges])}
+
+
+def _counts(table: pa.Table, name: str) -> np.ndarray:
+    counts = _values(table[name], np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = _values(table[f"{name}_large"], np.int64)
+    return counts
+
+
+def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block, and which of them are in the target."""
+    docs, marks = rows.filter(pc.invert(rows["is_mark"])), rows.filter(rows["is_mark"])
+    return docs, pc.is_in(docs["doc_id"], value_set=marks["doc_id"].combine_chunks()).to_numpy()
+
+
+def _request(n_parts: int):
+    """The n-grams of a block and their counts in it, a row for each part."""
+    bounds = np.array([(part << 64) // n_parts for part in range(1, n_parts)], np.uint64)
+
+    def request(rows: pa.Table) -> pa.Table:
+        docs, in_target = _documents(rows)
+        ngrams, text_of = _ngrams(docs["text"])
+        distinct, seen = np.unique(ngrams, return_counts=True)
+        found, n = np.unique(ngrams[np.tile(in_target[text_of], 2)], return_counts=True)
+        target = np.zeros(len(distinct), np.int64)
+        target[np.searchsorted(distinct, found)] = n
+        edges = np.concatenate([[0], np.searchsorted(distinct, bounds), [len(distinct)]])
+        return pa.table(
+            {
+                "block": pa.array(np.full(n_parts, rows["block"][0].as_py(), np.int32)),
+                "part": pa.array(np.arange(n_parts, dtype=np.int32)),
+                **_count_cells("seen", seen, edges),
+                **_count_cells("target", target, edges),
+                "ngrams": _cells(distinct, edges),
+            }
+        )
+
+    return request
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """The sums over all blocks for the n-grams of one part, to each block in the order it asked."""
+    edges = np.concatenate([[0], np.cumsum(pc.binary_length(requests["ngrams"]).to_numpy() // 8)])
+    distinct, at = np.unique(_values(requests["ngrams"], np.uint64), return_inverse=True)
+    seen, target = (
+        np.bincount(at, _counts(requests, name), len(distinct)).astype(np.int64) for name in ("seen", "target")
     )
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of each block in a partition that holds all rows of its blocks."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(sums, pa.int64()), pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())],
-        names=["block", "counts"],
+    words = distinct & _PAIR == 0
+    totals = (seen[words].sum(), target[words].sum(), words.sum(), (~words).sum())
+    return pa.table(
+        {
+            "block": requests["block"],
+            "part": requests["part"],
+            **_count_cells("seen", seen[at], edges),
+            **_count_cells("target", target[at], edges),
+            **{name: pa.array(np.full(len(requests), n, np.int64)) for name, n in zip(_TOTALS, totals, strict=True)},
+        }
     )
 
 
-def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often the words and word pairs of all texts fill each slot."""
-    blocks = docs.select(text_col).mapInArrow(_count, "block long, counts binary").repartition("block")
-    counts = np.zeros((1 << SLOT_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), np.float32)
-    for row in blocks.mapInArrow(_add_blocks, "block long, counts binary").toLocalIterator():
-        counts[row.block] = np.frombuffer(row.counts, np.float32)
-    return counts.reshape(-1)
-
-
-def _own_counts(texts: np.ndarray, words: np.ndarray, pairs: np.ndarray, starts: np.ndarray):
-    """How often the text of each word itself filled the slot of that word, and of the pair it ends."""
-    keys = np.concatenate([words, np.where(starts, -1, pairs)]) + np.tile(texts << SLOT_BITS + 1, 2)
-    _, at, n = np.unique(keys, return_inverse=True, return_counts=True)
-    return n[at[: len(words)]], n[at[len(words) :]]
-
+def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """Losses of a block's documents in nats per word, null without words.
 
-def _losses(words: np.ndarray, pairs: np.ndarray, n_words: float) -> np.ndarray:
-    """Loss of each word, from the smoothed counts of the words and of the pairs they end."""
-    all_counts = np.log(n_words + (1 << SLOT_BITS - 1))
-    return all_counts - PAIR_WEIGHT * np.log(pairs + 1) - (1 - PAIR_WEIGHT) * np.log(words + 1)
-
-
-def with_losses(docs: DataFrame, target: np.ndarray, background: np.ndarray, text_col: str = "text", to: str = "lm") -> DataFrame:
-    """``docs`` with the losses of each text in nats per word, null without words, as a struct.
-
-    n_words; target_loss, for a text outside of the target; target_member_loss, for one that the target
-    counts hold; background_loss. The last two leave out the text's own counts, else the models would know
-    it by heart; all documents must be among those counted for the background.
+    Both leave out the document's own counts, else the models would know it by heart.
     """
-    n_words = target.sum(dtype=np.float64) / 2  # a word and the pair that it ends count once each
-    scale = np.float32(target.sum(dtype=np.float64) / max(1.0, background.sum(dtype=np.float64)))
-    models = docs.sparkSession.sparkContext.broadcast((target, background))
-
-    @F.pandas_udf("n_words long, target_loss double, target_member_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        parts = [np.empty((4, 0))]
-        for _, _, hashes in _portions(texts.tolist()):
-            words, pairs, starts = _ngrams(hashes)
-            heads = np.flatnonzero(starts)
-            n = np.diff([*heads, len(hashes)]) - 1
-            own_words, own_pairs = _own_counts(np.cumsum(starts), words, pairs, starts)
-            rows = [n]
-            for model, own, weight in ((models.value[0], 0, 1), (models.value[0], 1, 1), (models.value[1], 1, scale)):
-                seen = [np.maximum(model[s] - own * k, 0) * weight for s, k in ((words, own_words), (pairs, own_pairs))]
-                sums = np.add.reduceat(np.where(starts, 0, _losses(*seen, n_words)), heads)
-                rows.append(np.where(n > 0, sums / np.maximum(n, 1), np.nan))
-            parts.append(np.stack(rows))
-        n, *found = np.concatenate(parts, axis=1)
-        names = ("target_loss", "target_member_loss", "background_loss")
-        return pd.DataFrame({"n_words": n.astype(np.int64), **dict(zip(names, found, strict=True))})
-
-    return docs.withColumn(to, losses(docs[text_col]))
+    docs, in_target = _documents(rows)
+    ngrams, text_of = _ngrams(docs["text"])
+    distinct, at = np.unique(ngrams, return_inverse=True)
+    answers = answers.sort_by("part")
+    seen, target = _counts(answers, "seen"), _counts(answers, "target")
+    if len(seen) != len(distinct):
+        raise ValueError("the documents changed while they were scored")
+    n_words, n_target_words, distinct_words, distinct_pairs = (pc.sum(answers[name]).as_py() or 0 for name in _TOTALS)
+
+    # Each n-gram of a text once, with the number of times that it is there.
+    own, n = np.unique(np.tile(text_of, 2) * len(distinct) + at, return_counts=True)
+    text, ngram = np.divmod(own, max(1, len(distinct)))
+    weight = n * np.where(distinct[ngram] & _PAIR, PAIR_WEIGHT, 1 - PAIR_WEIGHT)
+    length = np.bincount(text_of, minlength=len(docs))
+    smoothed = PAIR_WEIGHT * np.log(max(1, n_target_words + distinct_pairs))
+    smoothed += (1 - PAIR_WEIGHT) * np.log(max(1, n_target_words + distinct_words))
+
+    def loss(counts: np.ndarray) -> np.ndarray:
+        return smoothed - np.bincount(text, weight * np.log(counts + 1), len(docs)) / np.maximum(length, 1)
+
+    target_loss = loss(target[ngram] - n * in_target[text])
+    background_loss = loss((seen[ngram] - n) * (n_target_words / max(1, n_words)))
+    losses = {
+        "target_loss": target_loss,
+        "background_loss": background_loss,
+        "loss_difference": target_loss - background_loss,
+    }
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "n_words": pa.array(length.astype(np.int64)),
+            **{name: pa.array(values, mask=length == 0) for name, values in losses.items()},
+        }
+    )
 
 
 def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per document (doc_id, text): n_words, target_loss, background_loss and loss_difference.
 
-    ``targets`` has the ids (doc_id) of the target documents. A lower difference is closer to them. Only
-    the target's texts are looked up by a join; the scores find their ids afterwards, without the texts.
+    ``targets`` has the ids (doc_id) of the target documents. A lower difference is closer to them.
     """
-    marks = targets.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    # One way for every size of the target: a broadcast would have to be bounded.
-    chosen = docs.select("doc_id", "text").join(marks.hint("merge"), "doc_id", "left_semi")
-    lm = with_losses(docs.select("doc_id", "text"), ngram_counts(chosen), ngram_counts(docs)).select("doc_id", "lm.*")
-    target_loss = F.when(F.col("in_target"), F.col("target_member_loss")).otherwise(F.col("target_loss"))
-    return lm.join(marks, "doc_id", "left").select(
-        "doc_id",
-        "n_words",
-        target_loss.alias("target_loss"),
-        "background_loss",
-        (target_loss - F.col("background_loss")).alias("loss_difference"),
+    spark = docs.sparkSession
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BLOCK_BYTES))
+    kind = docs.schema["doc_id"].dataType
+
+    marks = targets.select(F.col("doc_id").cast(kind).alias("doc_id")).filter("doc_id is not null").distinct()
+    rows = docs.select("doc_id", "text", F.lit(False).alias("is_mark")).unionByName(
+        marks.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_mark"))
+    )
+    # A document meets the mark of its id in one block; documents without an id are dealt out by their text.
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    rows = rows.withColumn("block", F.pmod(key, F.lit(n_blocks)).cast("int"))
+    requests = rows.groupBy("block").applyInArrow(_request(n_blocks), _REQUESTS)
+    answers = requests.groupBy("part").applyInArrow(_answer, _ANSWERS)
+    return (
+        rows.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(
+            _score,
+            f"doc_id {kind.simpleString()}, n_words long, target_loss double, background_loss double, "
+            "loss_difference double",
+        )
     )
 
 

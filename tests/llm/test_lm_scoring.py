@@ -1,23 +1,53 @@
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from quarry.llm import lm_scoring
 
 DOCS = "doc_id long, text string, in_target string, lm string"
 
 
-def test_counts_cover_every_text(spark, monkeypatch):
+def exact_losses(texts, targets):
+    """Target and background loss of each text from plain counts of all words and pairs."""
+    grams = []
+    for text in texts:
+        words = (text or "").lower().split()
+        grams.append(Counter([*words, *zip(["", *words], words, strict=False)]))
+    seen, target = sum(grams, Counter()), sum((grams[i] for i in targets), Counter())
+    total, in_target = (sum(n for gram, n in c.items() if isinstance(gram, str)) for c in (seen, target))
+    distinct = {kind: sum(isinstance(gram, kind) for gram in seen) for kind in (str, tuple)}
+    for i, own in enumerate(grams):
+        losses = [0.0, 0.0]
+        for gram, n in own.items():
+            left = target[gram] - n * (i in targets), (seen[gram] - n) * in_target / total
+            for at, count in enumerate(left):
+                losses[at] += n / 2 * math.log((in_target + distinct[type(gram)]) / (count + 1))
+        yield [loss / (sum(own.values()) / 2) for loss in losses] if own else [None, None]
+
+
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_WORDS_AT_ONCE", 7)
-    texts = [None, "", "a b", "A b a b", "c " * 50]
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 300)
+    rng = random.Random(3)  # made-up words, most of them rare
+    texts = [None, "", "a b", "A b a b", "c " * 700]
+    texts += [" ".join(f"w{int(rng.paretovariate(0.5)) % 10**6}" for _ in range(40)) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], DOCS).repartition(3)
-    counts = lm_scoring.ngram_counts(docs)
-    words = [len((t or "").split()) for t in texts]
-    assert counts.sum() == len(texts) + 2 * sum(words)
-    rows = lm_scoring.score_against_target(docs, spark.createDataFrame([(3,), (3,), (None,)], "doc_id long")).collect()
-    assert {r.doc_id: r.n_words for r in rows} == dict(enumerate(words))
-    assert all((r.target_loss is None) == (r.n_words == 0) for r in rows)
+    targets = [3, 4, *range(10, 30)]
+    ids = spark.createDataFrame([(i,) for i in [*targets, 3, None]], "doc_id long")
+    rows = {r.doc_id: r for r in lm_scoring.score_against_target(docs, ids).collect()}
+    assert {i: r.n_words for i, r in rows.items()} == {i: len((t or "").split()) for i, t in enumerate(texts)}
+    for i, want in enumerate(exact_losses(texts, targets)):
+        assert [rows[i].target_loss, rows[i].background_loss] == (want if want[0] is None else pytest.approx(want)), i
+
+
+def test_documents_without_an_id_are_scored(spark):
+    docs = spark.createDataFrame([(None, "a b", "x", "y"), (None, "b c", "x", "y"), (1, "a b", "x", "y")], DOCS)
+    rows = lm_scoring.score_against_target(docs, spark.createDataFrame([(1,), (None,)], "doc_id long")).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 2), (0, 2), (1, 2)]
 
 
 def test_texts_like_the_target_score_lower(spark):
