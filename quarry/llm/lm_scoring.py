@@ -208,9 +208,6 @@ def score_against_target(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def target_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How close every document is to those labelled as good.
-
-    A fifth of the documents, by checksum of the id, never counts as target, to measure on.
-    """
-    good = read_table(spark, source_dir, "labels").filter("quality = 1 and crc32(cast(doc_id as string)) % 5 <> 0")
+    """How close every document is to those labelled as good."""
+    good = read_table(spark, source_dir, "labels").filter("quality = 1")
     return score_against_target(read_table(spark, source_dir, "documents"), good)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import lm_scoring
 
@@ -62,13 +63,24 @@ def test_texts_like_the_target_score_lower(spark):
 
 def test_held_out_good_documents_rank_lower(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
-    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).filter("crc32(cast(doc_id as string)) % 5 = 0")
-    rows = lm_scoring.target_scores(spark, folder).join(labels, "doc_id").filter("loss_difference is not null").collect()
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = lm_scoring.score_against_target(docs, labels.filter("quality = 1").filter(~held_out))
+    rows = found.join(labels.filter(held_out), "doc_id").filter("loss_difference is not null").collect()
     good, bad = (np.array([r.loss_difference for r in rows if r.quality == q]) for q in (1, 0))
     share = (good[:, None] < bad[None, :]).mean()
     assert share > 0.6, share
 
 
+def test_all_good_documents_are_the_target(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"word{i} again", "x", "y") for i in range(20)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "int(doc_id < 15) quality").write.parquet(str(tmp_path / "labels.parquet"))
+    found = lm_scoring.target_scores(spark, str(tmp_path)).collect()
+    want = lm_scoring.score_against_target(docs, docs.filter("doc_id < 15")).collect()
+    assert sorted(found) == sorted(want)
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long")
     assert lm_scoring.score_against_target(docs, none).count() == 0
