@@ -3,7 +3,7 @@
 Blocks of text that a page's template treats alike share their path of tags from the root. Text length and
 punctuation are summed per path; their ratios per block are smoothed along the page, fused into one score
 and compared with the spread of the scores. The paths above it mark the content. The article is then read
-from the element that holds most of that content, so that its headings and short paragraphs stay.
+from the element that holds all of that content, so that its headings and short paragraphs stay.
 (After Wu et al., "Web News Extraction via Path Ratios", 2013.)
 """
 
@@ -49,8 +49,10 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Share of the content text that the element of the article must hold.
-MOST = 0.7
+#: Share of the content text that an article or main element must hold to be taken for the article.
+LEAST_NAMED = 0.3
+#: Shorter text without a sentence mark is a label.
+LABEL_CHARS = 40
 
 _NAMES = re.compile(r"[a-z]+")
 _SENTENCE = re.compile(r"[.,;:!?。，、！？；：]")
@@ -142,8 +144,8 @@ class BlockParser(HTMLParser):
             self.blocks[-1].linked += self.links * len(data.strip())
 
 
-def path_scores(blocks: list[tuple[Block, str]]) -> np.ndarray:
-    """Fused and smoothed ratios of each block's path: text per block, and punctuation in it."""
+def path_scores(blocks: list[tuple[Block, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Fused ratios of each block's path (text per block, and punctuation in it), as they are and smoothed."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for block, text in blocks:
         path = block.element.path
@@ -153,22 +155,36 @@ def path_scores(blocks: list[tuple[Block, str]]) -> np.ndarray:
     ratio = {path: length[path] / n * (1 + marks[path] / n) for path, n in count.items()}
     raw = np.array([ratio[block.element.path] for block, _ in blocks])
     kernel = np.exp(-(np.arange(-1, 2) ** 2) / 2)
-    return np.convolve(np.pad(raw, 1, mode="edge"), kernel / kernel.sum(), mode="valid") * (raw > 0)
+    return raw, np.convolve(np.pad(raw, 1, mode="edge"), kernel / kernel.sum(), mode="valid") * (raw > 0)
 
 
-def _article(blocks: list[tuple[Block, str]], content: np.ndarray) -> Element:
-    """The smallest element with most of the content; an article or main element goes first."""
+def _is_within(element: Element | None, outer: Element) -> bool:
+    while element is not None and element is not outer:
+        element = element.parent
+    return element is not None
+
+
+def _article(blocks: list[tuple[Block, str]], content: np.ndarray, core: np.ndarray) -> Element:
+    """An article or main element with enough of the content, else the smallest element around all of the core.
+
+    ``core`` marks what is content by its own path, not only by its neighbours'. A block of text is never
+    the article by itself: its heading stands beside it.
+    """
     held: dict[Element, int] = defaultdict(int)
-    for (block, text), chosen in zip(blocks, content, strict=True):
-        element = block.element if chosen else None
+    cores: dict[Element, int] = defaultdict(int)
+    for (block, text), chosen, sure in zip(blocks, content, core, strict=True):
+        element = block.element if chosen or sure else None
         while element is not None:
-            held[element] += len(text)
+            held[element] += len(text) * bool(chosen)
+            cores[element] += bool(sure)
             element = element.parent
     total = max(held.values())
-    named = [e for e in held if e.tag in ("article", "main") and held[e] >= total * (1 - MOST)]
+    named = [e for e in held if e.tag in ("article", "main") and held[e] >= total * LEAST_NAMED]
     if named:
         return max(named, key=lambda e: (held[e], e.tag == "article", len(e.path)))
-    return max((e for e in held if held[e] >= MOST * total), key=lambda e: len(e.path))
+    around = max((e for e in cores if cores[e] == core.sum()), key=lambda e: len(e.path))
+    is_text = all(block.element is around for block, _ in blocks if _is_within(block.element, around))
+    return around.parent or around if is_text else around
 
 
 def main_text(html: str | None) -> str:
@@ -179,17 +195,13 @@ def main_text(html: str | None) -> str:
     blocks = [(block, text) for block in parser.blocks if (text := block.text())]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    content = scores >= min(scores.std(), scores.max())
-    article = _article(blocks, content)
-    lines = []
-    for block, text in blocks:
-        element = block.element
-        while element is not None and element is not article:
-            element = element.parent
-        if element is not None:
-            lines.append(text)
-    return "\n".join(lines)
+    raw, scores = path_scores(blocks)
+    least = min(scores.std(), scores.max())
+    core = raw >= least
+    # A short label elsewhere, such as "Imprint", may share the path of the content.
+    told = core & np.array([len(text) >= LABEL_CHARS or bool(_SENTENCE.search(text)) for _, text in blocks])
+    article = _article(blocks, scores >= least, told if told.any() else core)
+    return "\n".join(text for block, text in blocks if _is_within(block.element, article))
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:

@@ -23,6 +23,21 @@ def test_page_without_semantic_tags():
     assert main_text(page) == f"Title\n{STORY}\nYes.\n{STORY}"
 
 
+def test_one_paragraph_outweighs_the_rest():
+    long, short = STORY * 10, STORY
+    menu = "".join(f"<li><a href='/{i}'>Link number {i}</a></li>" for i in range(9))
+    pages = {
+        f"<div><h1>Title</h1><p>{long}</p><p>{short}</p></div>": f"Title\n{long}\n{short}",
+        f"<div><h1>Title</h1><p>{long}</p></div>": f"Title\n{long}",
+        f"<div><h1>Title</h1><div>{long}</div></div>": f"Title\n{long}",
+        f"<div>{long}<ul><li>One<li>Two</ul></div>": f"{long}\nOne\nTwo",
+        f"<div><section><p>{long}</p></section><section><h2>More</h2><p>{short}</p></section></div>": f"{long}\nMore\n{short}",
+    }
+    for html, text in pages.items():
+        assert main_text(html) == text
+        assert main_text(f"<body><div><ul>{menu}</ul></div>{html}<div>Imprint</div>") == text
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<", "<p></p>", "<script>x", "<nav>menu</nav>")] == ["", "", "<", "", "", ""]
     assert main_text("just text") == "just text"
