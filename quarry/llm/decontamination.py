@@ -2,13 +2,15 @@
 
 A word is a run of digits, letters or non-ASCII characters; A-Z count as a-z. Every run of 13
 consecutive words of a benchmark item (or the whole item if it is shorter) goes into one Aho-Corasick
-automaton. Each document is scanned once, and what matches is mapped back to its original text.
+automaton; a large benchmark takes several, each of which scans many documents before the next is built.
+What matches is mapped back to the original text.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 from quarry.llm.storage import read_table
 
 WINDOW_WORDS = 13
-#: Benchmark text in one automaton, in bytes. A larger benchmark takes several, one in memory at a time.
-BLOCK_BYTES = 8 << 20
+#: Text of all windows in one automaton, in bytes, each of which takes some 32 bytes of memory. A larger
+#: benchmark takes several automata, one in memory at a time.
+BLOCK_BYTES = 4 << 20
+#: Characters of documents that are held while one automaton after the other scans them.
+HELD_CHARS = 32 << 20
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: How each UTF-8 byte is compared: A-Z as a-z, other ASCII outside of words as a space.
@@ -60,19 +65,16 @@ class Matcher:
                 self.ids[number].add(item_id)
         self.automaton.make_automaton()
 
-    def mark(self, words: list[bytes], text: str, hit: np.ndarray) -> set[str]:
-        """Add +1 where a window begins in ``words`` and -1 behind it; return the items found."""
-        if not self.ids:
-            return set()
-        found = [(end, number) for end, number in self.automaton.iter(text)]
+    def find(self, text: str) -> tuple[np.ndarray, np.ndarray, set[str]] | None:
+        """First word of each window found in joined words, the word behind it, and the items found."""
+        found = [(end, number) for end, number in self.automaton.iter(text)] if self.ids else []
         if not found:
-            return set()
-        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        last = np.searchsorted(word_ends, np.fromiter((end for end, _ in found), np.int64, len(found)))
+            return None
+        word_ends = np.flatnonzero(np.frombuffer(text.encode("latin-1"), np.uint8) == 0x20)[1:]
+        behind = np.searchsorted(word_ends, np.fromiter((end for end, _ in found), np.int64, len(found))) + 1
         numbers = np.fromiter((number for _, number in found), np.int64, len(found))
-        np.add.at(hit, last + 1 - np.asarray(self.lengths)[numbers], 1)
-        np.add.at(hit, last + 1, -1)
-        return set().union(*(self.ids[number] for number in np.unique(numbers)))
+        items = set().union(*(self.ids[number] for number in np.unique(numbers)))
+        return behind - np.asarray(self.lengths)[numbers], behind, items
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -88,16 +90,37 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def find_items(text: str | None, matchers) -> tuple[int, int, list[str], list[dict[str, int]]]:
-    """Words, words inside any matching window, items found, and the matching spans of one text."""
-    words = folded_words(text)
-    joined, hit, items = _joined(words), np.zeros(len(words) + 1, np.int64), set()
+def find_items(
+    texts: list[str | None], matchers: Iterable[Matcher]
+) -> list[tuple[int, int, list[str], list[dict[str, int]]]]:
+    """Words, words inside any matching window, items found, and the matching spans of each text.
+
+    Each matcher scans all texts before the next one is asked for.
+    """
+    joined, n_words = [], []
+    for text in texts:
+        words = folded_words(text)
+        joined.append(_joined(words))
+        n_words.append(len(words))
+    hits: dict[int, np.ndarray] = {}
+    items: dict[int, set[str]] = {}
     for matcher in matchers:
-        items |= matcher.mark(words, joined, hit)
-    if not items:
-        return len(words), 0, [], []
-    inside = np.cumsum(hit)[:-1] > 0
-    return len(words), int(inside.sum()), sorted(items), _spans(text, inside)
+        for at, text in enumerate(joined):
+            if found := matcher.find(text):
+                first, behind, ids = found
+                hit = hits.setdefault(at, np.zeros(n_words[at] + 1, np.int64))
+                np.add.at(hit, first, 1)
+                np.add.at(hit, behind, -1)
+                items.setdefault(at, set()).update(ids)
+        del matcher  # before the next one is built
+    rows = []
+    for at, n in enumerate(n_words):
+        if at in hits:
+            inside = np.cumsum(hits[at])[:-1] > 0
+            rows.append((n, int(inside.sum()), sorted(items[at]), _spans(texts[at], inside)))
+        else:
+            rows.append((n, 0, [], []))
+    return rows
 
 
 _matcher_in_use: dict[str, Matcher] = {}
@@ -111,22 +134,57 @@ def _matcher(name: str, items: Broadcast, window: int) -> Matcher:
     return _matcher_in_use[name]
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> list[tuple[str, Broadcast]]:
-    """The benchmark as broadcast blocks of bounded size, read one row at a time."""
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[tuple[str, Broadcast]]:
+    """The benchmark as broadcast blocks for automata of bounded size, read one row at a time.
+
+    An item may go on in the next block; no window is cut.
+    """
     def share(rows):
         return uuid.uuid4().hex, benchmark.sparkSession.sparkContext.broadcast(rows)
 
+    def part(words):
+        return b" ".join(words).decode("utf-8", "surrogatepass")
+
     blocks, rows, size = [], [], 0
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.col(text_col))
     for item_id, text in items.toLocalIterator():
-        rows.append((item_id, text))
-        size += len(text or "")
-        if size > BLOCK_BYTES:
-            blocks.append(share(rows))
-            rows, size = [], 0
+        words, start = folded_words(text), 0
+        n_windows = max(1, len(words) - window + 1) if words else 0
+        for at in range(n_windows):
+            size += sum(map(len, words[at : at + window])) + window + 1
+            if size > BLOCK_BYTES:
+                blocks.append(share([*rows, (item_id, part(words[start : at + window]))]))
+                rows, size, start = [], 0, at + 1
+        if start < n_windows:
+            rows.append((item_id, part(words[start:])))
     return [*blocks, share(rows)] if rows else blocks
 
 
+def _scan(batches: Iterator[pd.Series], blocks: list[tuple[str, Broadcast]], window: int) -> Iterator[pd.DataFrame]:
+    """What is found in the texts of a task; with several blocks, many texts are held for each of them."""
+    def found(texts: list[str | None]) -> pd.DataFrame:
+        if len(blocks) > 1:
+            rows = find_items(texts, (_matcher(*block, window) for block in blocks))
+        else:
+            matchers = [_matcher(*block, window) for block in blocks]
+            rows = [row for text in texts for row in find_items([text], matchers)]
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
+
+    held, size = [], 0
+    for texts in batches:
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= HELD_CHARS:
+                yield found(held)
+                held, size = [], 0
+        if held and len(blocks) <= 1:
+            yield found(held)
+            held, size = [], 0
+    if held:
+        yield found(held)
+
+
 def with_benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -141,16 +199,11 @@ def with_benchmark_hits(
     Null and empty texts have no words and match nothing; items without words are never found. Items
     without an id are reported as the empty string.
     """
-    blocks = _blocks(benchmark, item_col, item_text_col)
+    blocks = _blocks(benchmark, item_col, item_text_col, window)
 
     @F.pandas_udf(_FOUND)
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        if len(blocks) == 1:
-            matchers = [_matcher(*blocks[0], window)]
-            found = [find_items(text, matchers) for text in texts]
-        else:
-            found = [find_items(text, (_matcher(*block, window) for block in blocks)) for text in texts]
-        return pd.DataFrame(found, columns=["n_words", "n_hit", "items", "spans"])
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from _scan(batches, blocks, window)
 
     return docs.withColumn(to, scan(docs[text_col]))
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from quarry.llm import decontamination as dc
@@ -54,6 +55,25 @@ def test_hits_equal_brute_force(spark, monkeypatch, block_bytes):
         assert len(inside) == row.found.n_hit
 
 
+def test_large_benchmark_takes_small_automata_each_built_once(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BLOCK_BYTES", 20_000)
+    text = " ".join(f"word{i}" for i in range(1000))  # one item longer than a block
+    blocks = dc._blocks(spark.createDataFrame([(1, text), (2, "a b")], ITEMS), "item_id", "text", 13)
+    built = []
+
+    class Counted(dc.Matcher):
+        def __init__(self, *args):
+            super().__init__(*args)
+            built.append(self.automaton.get_stats()["nodes_count"])
+
+    monkeypatch.setattr(dc, "Matcher", Counted)
+    batches = [pd.Series([text, None, "a b"]), pd.Series(["other", text])]
+    found = pd.concat(dc._scan(iter(batches), blocks, 13))
+    assert found.n_hit.tolist() == [1000, 0, 2, 0, 1000]
+    assert len(built) == len(blocks) > 1
+    assert max(built) < 21_000
+
+
 def test_only_documents_with_enough_benchmark_text_go(spark):
     item = " ".join(f"q{i}" for i in range(13))
     texts = [item, item + " other" * 247, item + " other" * 248, None, "clean"]
