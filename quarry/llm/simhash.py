@@ -203,6 +203,19 @@ def near_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFra
     )
 
 
+def _linked(docs: DataFrame, words: int, distance: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Each document's doc_id and fingerprint; and each fingerprint's low_id and the root of its component."""
+    rows = stored(
+        with_fingerprints(docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")), words).drop("text"),
+        "fingerprints",
+    )
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id"))
+    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
+    return rows, distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "low_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def group_near_copies(
     docs: DataFrame, words: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -212,15 +225,7 @@ def group_near_copies(
     ``distance`` bits. Null and empty texts have fingerprint zero and link like any other. Ids that are
     null never name a component unless it has no other. An empty table gives an empty result.
     """
-    rows = stored(
-        with_fingerprints(docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")), words).drop("text"),
-        "fingerprints",
-    )
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("low_id"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
-    labelled = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "low_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rows, labelled = _linked(docs, words, distance, id_col, text_col)
     lowest = labelled.groupBy("root").agg(F.min("low_id").alias("component_id"))
     groups = labelled.join(lowest, "root").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
@@ -231,12 +236,25 @@ def group_near_copies(
 def drop_near_copies(
     docs: DataFrame, words: int = 3, distance: int = MAX_DISTANCE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id."""
-    groups = group_near_copies(docs, words, distance, id_col, text_col)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    # The ids grow with the corpus: a sort-merge join at every size, never a broadcast.
-    kept = stored(kept.distinct(), "kept-documents").hint("merge")
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """``docs`` with one row of each group of near copies: the one with the smallest id.
+
+    A row without an id stays only if no row of its group has one. Of rows that share the smallest id, one
+    with the smallest fingerprint stays.
+    """
+    rows, labelled = _linked(docs, words, distance, id_col, text_col)
+    first = F.min(F.struct(F.col("low_id").isNull().alias("no_id"), "low_id", "fingerprint")).alias("first")
+    kept = labelled.groupBy("root").agg(first).select(
+        F.col("first.low_id").alias("_kept_id"), F.col("first.fingerprint").alias("_kept_fingerprint")
+    )
+    # Both grow with the corpus: a sort-merge join at every size, never a broadcast.
+    kept = stored(kept, "kept-documents").hint("merge")
+    if rows.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+    # An id does not tell these rows apart; a fingerprint belongs to one group only.
+    marked = with_fingerprints(docs, words, text_col, to="_fingerprint")
+    marked = marked.join(kept, marked["_fingerprint"] == kept["_kept_fingerprint"])
+    marked = marked.filter(F.col(id_col).eqNullSafe(F.col("_kept_id")))
+    return marked.dropDuplicates(["_fingerprint"]).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

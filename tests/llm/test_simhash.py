@@ -77,6 +77,15 @@ def test_groups_equal_brute_force(spark, monkeypatch, homes_per_task):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_one_row_of_each_group_stays_without_clear_ids(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("sea", "sky", "sun", "ice"))
+    rows = [(None, one), (None, one), (None, two), (7, two), (3, three), (3, three), (3, four), (2, four)]
+    docs = spark.createDataFrame([(i, text, "x", "y") for i, text in rows], SCHEMA)
+    kept = simhash.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, None), (two, 7), (three, 3), (four, 2)])
+
+
 def test_chains_and_stars_become_components(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(1, 60)] + [(7, 7), (900, 800)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
