@@ -75,7 +75,8 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
     java_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     prefix = java_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(java_path).toUri().toString()
     staging = (current_staging(spark, stage_root, dataset) or "").rsplit("/", 1)[-1]
-    current = ~F.col("path").startswith(f"{dataset}/staged-") | F.col("path").startswith(f"{dataset}/{staging}/")
+    written = F.col("path").rlike(f"^{re.escape(dataset)}/staged-[0-9]+-[0-9a-f]{{8}}/")
+    current = ~written | F.col("path").startswith(f"{dataset}/{staging}/")
     scan = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")

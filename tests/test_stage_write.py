@@ -81,3 +81,12 @@ def test_existing_files_to_summaries(spark, tmp_path):
     got = run_pipeline(spark, read_stage_files(spark, root, "insurance"), f"{root}-tables").collect()
     smokers = {r.group_key: (float(r.min_charges), float(r.max_charges)) for r in got if "smoker" in r.summary}
     assert smokers == {"north": (100.0, 300.5), "south": (900.0, 900.0)}
+
+
+def test_uploaded_file_may_be_named_like_a_staging(spark, tmp_path):
+    (tmp_path / "staged-2024.csv").write_text("A,B\n1,2\n")
+    root = str(tmp_path / "stage")
+    stage_file(spark, str(tmp_path / "staged-2024.csv"), root, "insurance")
+    stage_csv(spark.createDataFrame([("3",)], "a string"), root, "insurance", ["a"])
+    lines = {row.line for row in read_stage_files(spark, root, "insurance").collect()}
+    assert {"A,B", "1,2", "3"} <= {line.replace('"', "") for line in lines}
