@@ -56,7 +56,8 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", to: str = "secret
     Null and empty texts have none. Documents are told apart by 128 bits of hashes of the whole text, so
     equal texts are searched for links once and rows may repeat ids or have none.
     """
-    key = [F.xxhash64(text_col, F.lit(n)) for n in (1, 2)]
+    # The number goes first: it seeds the hash of the text, so two texts that share one key differ in the other.
+    key = [F.xxhash64(F.lit(n), text_col) for n in (1, 2)]
     matches = docs.select(
         key[0].alias("_k1"),
         key[1].alias("_k2"),
