@@ -20,13 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.words import split_words, text_chunks
+
 #: A run has at least this many words and repeats its period at least this many times.
 LEAST_WORDS = 24
 LEAST_REPEATS = 3
 #: Periods up to this one are found by direct comparison.
 DIRECT_PERIODS = 16
-#: Characters of texts that are worked on at once; a longer text is worked on alone.
-CHUNK_CHARS = 4 << 20
 
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 _FOUND = "runs array<struct<start:long,length:long,period:long>>, collapsed string"
@@ -172,11 +172,7 @@ def _repeated(runs: np.ndarray, n: int) -> np.ndarray:
 
 def collapsed_runs(texts: pa.Array) -> pa.StructArray:
     """Runs of each text, and its words without those that only repeat, joined by single spaces."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    flat, offsets = lists.flatten(), lists.offsets.to_numpy()
-    full = pc.not_equal(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
-    offsets = np.r_[0, np.cumsum(full)][offsets - offsets[0]]
-    flat = flat.filter(pa.array(full))
+    flat, offsets = split_words(texts)
     numbers = flat.dictionary_encode().indices.to_numpy().astype(np.int64)
 
     lengths = np.diff(offsets)
@@ -202,17 +198,6 @@ def collapsed_runs(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([run_lists, collapsed], names=["runs", "collapsed"])
 
 
-def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Neighbouring texts of bounded size together; a longer one alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        before = ends[at - 1] if at else 0
-        n = max(1, int(np.searchsorted(ends[at:], before + CHUNK_CHARS, side="right")))
-        yield texts.slice(at, n)
-        at += n
-
-
 def with_periodic_runs(docs: DataFrame, text_col: str = "text", to: str = "periodic") -> DataFrame:
     """``docs`` with a struct column: runs (start, length, period in words) and the collapsed text.
 
@@ -224,7 +209,7 @@ def with_periodic_runs(docs: DataFrame, text_col: str = "text", to: str = "perio
 
     @F.arrow_udf(_FOUND)
     def find(texts: pa.Array) -> pa.Array:
-        parts = [collapsed_runs(part) for part in _chunks(texts)]
+        parts = [collapsed_runs(texts.slice(*chunk)) for chunk in text_chunks(texts)]
         return pa.concat_arrays(parts) if parts else collapsed_runs(texts)
 
     return docs.withColumn(to, find(docs[text_col]))

@@ -4,6 +4,7 @@ import re
 import pyarrow as pa
 
 from quarry.llm import periodic_runs
+from quarry.llm import words as word_arrays
 from quarry.llm.periodic_runs import collapsed_runs, least_length, with_periodic_runs
 
 
@@ -57,7 +58,7 @@ def test_whole_long_text():
 
 
 def test_table_with_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(periodic_runs, "CHUNK_CHARS", 100)
+    monkeypatch.setattr(word_arrays, "CHUNK_CHARS", 100)
     rows = [(1, "a b " * 20, "x"), (1, "a b " * 20, "x"), (None, None, None), (2, "", "y"), (3, "w" * 500, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, best string")
     found = with_periodic_runs(docs, to="best").collect()
