@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import ensure_parallelism, join_side_table
-from quarry.sources.tables import TableStore
 
 DEFAULT_PATTERN = r".*\.csv\.gz"
 DATASETS = ("insurance", "steam")
@@ -27,6 +26,9 @@ LINE_COLUMNS = ("path", "staged_at", "line_no", "line")
 # Scheme of a local file's address, which Spark writes with one slash or three.
 _SCHEME = "(?:file:/*(?=/))?"
 
+# Folders that stage_csv writes.
+WRITTEN = "staged-[0-9]+-[0-9a-f]{8}"
+
 # Largest field the loader accepts, in characters; a longer field fails the load.
 MAX_FIELD_CHARS = 16_777_216
 
@@ -54,11 +56,15 @@ def matches_dataset(datasets: tuple[str, ...] | list[str], pattern: str = DEFAUL
 
 
 def current_staging(spark: SparkSession, stage_root: str, dataset: str) -> str | None:
-    """Folder of the dataset's latest ``stage_csv`` staging, or None if it was never staged that way."""
-    store = TableStore(spark, f"{stage_root.rstrip('/')}/_stagings")
-    if not store.exists(dataset):
-        return None
-    return store.read(dataset).first()["folder"]
+    """Folder of the dataset's latest complete ``stage_csv`` staging, or None if it was never staged that way.
+
+    Spark marks a folder that it has written to the end; the names of stagings follow their time.
+    """
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{stage_root.rstrip('/')}/{dataset}/staged-*-*/_SUCCESS")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    names = sorted(status.getPath().getParent().getName() for status in found or [])
+    names = [name for name in names if re.fullmatch(WRITTEN, name)]
+    return f"{stage_root.rstrip('/')}/{dataset}/{names[-1]}" if names else None
 
 
 def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -75,7 +81,7 @@ def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern
     java_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     prefix = java_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(java_path).toUri().toString()
     staging = (current_staging(spark, stage_root, dataset) or "").rsplit("/", 1)[-1]
-    written = F.col("path").rlike(f"^{re.escape(dataset)}/staged-[0-9]+-[0-9a-f]{{8}}/")
+    written = F.col("path").rlike(f"^{re.escape(dataset)}/{WRITTEN}/")
     current = ~written | F.col("path").startswith(f"{dataset}/{staging}/")
     scan = (
         spark.read.option("recursiveFileLookup", "true")
@@ -115,11 +121,18 @@ def stage_file(spark: SparkSession, source: str, stage_root: str, dataset: str)
     old = hadoop.fs.Path(source)
     packed = source.endswith(".gz")
     new = hadoop.fs.Path(f"{stage_root.rstrip('/')}/{dataset}/{old.getName()}{'' if packed else '.gz'}")
+    files = new.getFileSystem(conf)
+    if files.exists(new):
+        raise FileExistsError(f"{new.toString()} already exists")
+    # Loads skip names with a leading dot, so nobody reads a file before it is complete.
+    hidden = hadoop.fs.Path(new.getParent(), f".{new.getName()}.{uuid.uuid4().hex}")
     text = old.getFileSystem(conf).open(old)
-    staged = new.getFileSystem(conf).create(new, False)
+    staged = files.create(hidden, False)
     if not packed:
         staged = hadoop.io.compress.CompressionCodecFactory(conf).getCodecByName("gzip").createOutputStream(staged)
     hadoop.io.IOUtils.copyBytes(text, staged, conf, True)
+    if not files.rename(hidden, new):
+        raise OSError(f"cannot name the staged file {new.toString()}")
     return new.toString()
 
 
@@ -135,9 +148,9 @@ def stage_csv(
 
     Values are written exactly (no trimming); NULL becomes an empty field; quotes are doubled.
     A value holding a line break is refused, because a staged record must fit on one line.
-    Each staging is written to a new folder ``<stage_root>/<dataset>/staged-<seq>-<id>/`` and then
-    published as the dataset's current staging, so staging again replaces the files a load reads
-    without deleting anything, and a failed staging leaves the previous one in place. The output is
+    Each staging is written to a new folder ``<stage_root>/<dataset>/staged-<seq>-<id>/``. Loads read the latest
+    complete one, so staging again replaces the files a load reads without deleting anything, and a failed
+    staging leaves the previous one in place. The output is
     spread over at least ``min_files`` files of at most ``rows_per_file`` rows, so loads of it read
     in parallel (gzip cannot be split). Returns the new folder.
     """
@@ -166,6 +179,4 @@ def stage_csv(
         .option("maxRecordsPerFile", rows_per_file)
         .csv(folder)
     )
-    spark = df.sparkSession
-    TableStore(spark, f"{root}/_stagings").replace(dataset, spark.range(1).select(F.lit(folder).alias("folder")))
     return folder

@@ -1,50 +1,29 @@
-"""Versioned Parquet tables with atomic publication.
-
-Each write goes to a new folder ``<root>/<table>/v<seq>-<id>``. Only after the write succeeded is
-the version published, by appending one row to the catalog ``<root>/_catalog``, an append-only
-Parquet table partitioned by table name and sequence number. A lookup lists the table's entry files
-(a listing, no read), picks the highest sequence number from the folder names and opens that one
-file, so its cost does not grow with the number of publications. Readers always take the newest
-published version, so a failed refresh leaves the previous table readable and a reader never sees
-a half-written one. A version is a list of data
-folders plus the schema, which makes append (insert without truncate) a metadata operation and lets
-an emptied table keep its schema. One writer per table is assumed.
-
-Old versions stay on storage for readers that still hold them; retention is left to the operator.
+"""Tables of a job in Spark's catalog.
+
+The tables of a root folder form a database. A table's rows are written to a new folder first and the catalog is
+pointed at it afterwards, so a failed refresh leaves the previous rows readable, and a DataFrame read before a refresh
+still finds its files. Streams append each micro-batch as a partition. Nothing is deleted; retention is left to the
+operator.
+
+Tables outlive the session if its catalog does, as with a Hive metastore.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import time
 import uuid
-from dataclasses import dataclass
+from hashlib import blake2b
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-CATALOG_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("seq", LongType(), False),
-        StructField("data_dirs", ArrayType(StringType(), False), False),
-        StructField("schema_json", StringType(), False),
-    ]
-)
+#: Partition column of the tables that streams append to.
+BATCH = "batch"
 
-# Columns stored in an entry file; table name and sequence number are its folder names.
-ENTRY_SCHEMA = StructType([f for f in CATALOG_SCHEMA.fields if f.name not in ("table_name", "seq")])
-_SEQ_FOLDER = re.compile(r"/seq=(\d+)/")
 
-@dataclass(frozen=True)
-class Version:
-    table_name: str
-    seq: int
-    data_dirs: tuple[str, ...]
-    schema: StructType
+def _quoted(text: str) -> str:
+    """A text as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class TableStore:
@@ -53,148 +32,94 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.catalog_dir = f"{self.root}/_catalog"
-
-    # -- reading -----------------------------------------------------------------------------
-    def current(self, name: str) -> Version | None:
-        """The newest published version of a table, or None if it was never created."""
-        try:
-            files = self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.catalog_dir}/table_name={name}").inputFiles()
-        except AnalysisException:
-            return None
-        numbered = [(int(m.group(1)), f) for f in files if (m := _SEQ_FOLDER.search(f))]
-        if not numbered:
-            return None
-        seq, newest = max(numbered)
-        row = self.spark.read.schema(ENTRY_SCHEMA).parquet(newest).first()
-        return Version(name, seq, tuple(row.data_dirs), StructType.fromJson(json.loads(row.schema_json)))
+        self.database = f"quarry_{blake2b(self.root.encode(), digest_size=8).hexdigest()}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root)}")
+
+    def _name(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self.spark.catalog.tableExists(self._name(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows as of its newest published version."""
-        version = self.current(name)
-        if version is None:
+        """The table's current rows."""
+        if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist under {self.root}")
-        if not version.data_dirs:
-            return self.spark.createDataFrame([], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*version.data_dirs)
-
-    # -- writing -----------------------------------------------------------------------------
-    def _next_seq(self, name: str) -> int:
-        """A sequence number above the table's current one (clock time when the clock is ahead)."""
-        version = self.current(name)
-        return max(time.time_ns(), version.seq + 1 if version else 0)
-
-    def _write_data(self, name: str, df: DataFrame) -> tuple[int, str]:
-        seq = self._next_seq(name)
-        folder = f"{self.root}/{name}/v{seq}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        return seq, folder
-
-    def _publish(self, name: str, seq: int, data_dirs: list[str], schema: StructType) -> None:
-        self._publish_all([(name, seq, data_dirs, schema)])
-
-    def _publish_all(self, entries: list[tuple[str, int, list[str], StructType]]) -> None:
-        """Publish several versions with one small catalog append, after all their data is written."""
-        entry = None
-        for name, seq, dirs, schema in entries:
-            # Literal columns keep the entry inside the JVM (no Python data to serialize).
-            row = self.spark.range(1).select(
-                F.lit(name).alias("table_name"),
-                F.lit(seq).cast("long").alias("seq"),
-                F.array(*[F.lit(d) for d in dirs]).cast("array<string>").alias("data_dirs"),
-                F.lit(schema.json()).alias("schema_json"),
-            )
-            entry = row if entry is None else entry.unionByName(row)
-        entry.coalesce(1).write.mode("append").partitionBy("table_name", "seq").parquet(self.catalog_dir)
+        self.spark.catalog.refreshTable(self._name(name))  # another session may have written it
+        return self.spark.table(self._name(name)).drop(BATCH)
 
-    def create(self, name: str, schema: StructType) -> None:
-        """CREATE OR REPLACE TABLE: an empty table with this schema; old rows and schema are gone."""
-        self._publish(name, self._next_seq(name), [], schema)
+    def _publish(self, name: str, folder: str, schema: StructType) -> None:
+        if self.exists(name):
+            if self.read(name).schema == schema:
+                self.spark.sql(f"ALTER TABLE {self._name(name)} SET LOCATION {_quoted(folder)}")
+                return
+            self.spark.sql(f"DROP TABLE {self._name(name)}")
+        self.spark.catalog.createTable(self._name(name), folder, "parquet", schema)
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables, rows and columns, once every one is written."""
+        folders = {name: self._new_folder(name) for name in tables}
+        for name, df in tables.items():
+            df.write.parquet(folders[name])
+        for name, df in tables.items():
+            self._publish(name, folders[name], df.schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table with the rows and schema of ``df``; published only when complete."""
-        seq, folder = self._write_data(name, df)
-        self._publish(name, seq, [folder], df.schema)
+        """Replace the table with the rows and columns of ``df`` and return it."""
+        self.replace_all({name: df})
         return self.read(name)
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables and publish them together, once every one is written."""
-        entries = []
-        for name, df in tables.items():
-            seq, folder = self._write_data(name, df)
-            entries.append((name, seq, [folder], df.schema))
-        self._publish_all(entries)
-
-    def _conform(self, name: str, df: DataFrame, by: str, columns: list[str] | None) -> tuple[DataFrame, Version]:
-        version = self.current(name)
-        if version is None:
-            raise KeyError(f"table {name!r} does not exist under {self.root}; create it first")
-        fields = version.schema.fields
+    def create(self, name: str, schema: StructType) -> None:
+        """An empty table with this schema; old rows and columns are gone."""
+        self.replace(name, self.spark.createDataFrame([], schema))
+
+    def ensure_all(self, schemas: dict[str, StructType]) -> None:
+        """Create every missing table empty."""
+        self.replace_all({name: self.spark.createDataFrame([], schema) for name, schema in schemas.items() if not self.exists(name)})
+
+    def _conform(self, name: str, df: DataFrame, by: str, columns: list[str] | None) -> DataFrame:
+        """``df`` with the table's columns: by name, by position, or with the given names for its columns."""
+        schema = self.read(name).schema
         if by == "position":
-            if len(df.columns) != len(fields):
-                raise ValueError(f"{name}: {len(df.columns)} values for {len(fields)} columns")
-            exprs = [F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)]
-        elif by == "name":
-            missing = [f.name for f in fields if f.name not in df.columns]
-            if missing:
-                raise ValueError(f"{name}: input lacks columns {missing}")
-            exprs = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in fields]
-        elif by == "columns":
-            if columns is None or len(columns) != len(df.columns):
-                raise ValueError(f"{name}: a column list with one name per input column is required")
-            source = dict(zip(columns, df.columns))
-            exprs = [
-                (F.col(f"`{source[f.name]}`") if f.name in source else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in fields
-            ]
-        else:
-            raise ValueError(f"unknown insert mode {by!r}")
-        return df.select(exprs), version
+            columns = schema.names
+        if by in ("position", "columns"):
+            if not columns or len(columns) != len(df.columns):
+                raise ValueError(f"{name}: {len(df.columns)} values for columns {columns}")
+            df = df.toDF(*columns)
+        elif missing := set(schema.names) - set(df.columns):
+            raise ValueError(f"{name}: input lacks columns {sorted(missing)}")
+        values = [(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+        return df.select(values)
 
     def insert(self, name: str, df: DataFrame, by: str = "name", columns: list[str] | None = None) -> DataFrame:
-        """INSERT INTO: append rows, matched by column name, by position, or to a column list."""
-        rows, version = self._conform(name, df, by, columns)
-        seq, folder = self._write_data(name, rows)
-        self._publish(name, seq, list(version.data_dirs) + [folder], version.schema)
+        """Append rows, matched by name, by position or to a list of columns."""
+        self._conform(name, df, by, columns).write.insertInto(self._name(name))
         return self.read(name)
 
-    def insert_batch(self, name: str, df: DataFrame, batch_id: int, by: str = "name", stream: str = "batch") -> DataFrame:
-        """Append a micro-batch at most once and return its rows as stored.
-
-        A batch is known by its id and the ``stream`` it comes from, so several streams may fill a table.
-        One that is already published is not written again; its stored rows are returned. A
-        replayed batch (after a failure between write and publish) gets a fresh folder, so nothing
-        is overwritten or deleted; only the published folder is ever read.
-        """
-        version = self.current(name)
-        tag = f"/{stream}-b{batch_id:012d}-"
-        if version is not None:
-            done = [d for d in version.data_dirs if tag in d]
-            if done:
-                return self.spark.read.schema(version.schema).parquet(*done)
-        rows, version = self._conform(name, df, by, None)
-        folder = f"{self.root}/{name}{tag}{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(folder)
-        self._publish(name, self._next_seq(name), list(version.data_dirs) + [folder], version.schema)
-        return self.spark.read.schema(version.schema).parquet(folder)
-
     def reload(self, name: str, df: DataFrame, by: str = "name", columns: list[str] | None = None) -> DataFrame:
-        """TRUNCATE then INSERT as one publication: the schema stays and reruns never accumulate."""
-        rows, version = self._conform(name, df, by, columns)
-        seq, folder = self._write_data(name, rows)
-        self._publish(name, seq, [folder], version.schema)
-        return self.read(name)
+        """Truncate, then insert: the columns stay and reruns never accumulate rows."""
+        return self.replace(name, self._conform(name, df, by, columns))
 
-    def ensure(self, name: str, schema: StructType) -> None:
-        """Create the table empty if it does not exist yet (setup step of a pipeline)."""
-        self.ensure_all({name: schema})
+    def ensure_batches(self, name: str, schema: StructType) -> None:
+        """Create a table, if it is missing, that takes micro-batches."""
+        if not self.exists(name):
+            empty = self.spark.createDataFrame([], schema).withColumn(BATCH, F.lit(""))
+            empty.write.partitionBy(BATCH).option("path", self._new_folder(name)).saveAsTable(self._name(name))
 
-    def ensure_all(self, schemas: dict[str, StructType]) -> None:
-        """Create every missing table empty, with one catalog append."""
-        missing = [(name, self._next_seq(name), [], schema) for name, schema in schemas.items() if not self.exists(name)]
-        if missing:
-            self._publish_all(missing)
+    def insert_batch(self, name: str, df: DataFrame, batch_id: int, stream: str = "stream") -> DataFrame:
+        """Append a micro-batch at most once and return its rows as stored.
 
+        A batch is known by its number and the ``stream`` it comes from, so several streams may fill a table. One that
+        is replayed after it was stored is not written again.
+        """
+        partition = f"{stream}-{batch_id}"
+        spec = f"PARTITION ({BATCH}={_quoted(partition)})"
+        if self.spark.sql(f"SHOW PARTITIONS {self._name(name)} {spec}").isEmpty():
+            folder = self._new_folder(name)
+            self._conform(name, df, "name", None).write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self._name(name)} ADD {spec} LOCATION {_quoted(folder)}")
+        self.spark.catalog.refreshTable(self._name(name))
+        return self.spark.table(self._name(name)).where(F.col(BATCH) == partition).drop(BATCH)

@@ -1,6 +1,8 @@
 """Table store: replace, insert, reload, create and at-most-once batch inserts."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quarry.sources.tables import TableStore
 from quarry.sources.workspace import new_workspace
@@ -29,7 +31,7 @@ def test_replace_with_other_schema_and_create_empty(spark):
 
 def test_batch_insert_is_at_most_once(spark):
     store = TableStore(spark, new_workspace(spark, "t-tables"))
-    store.create("t", spark.createDataFrame([], "a bigint").schema)
+    store.ensure_batches("t", spark.createDataFrame([], "a bigint").schema)
     rows = spark.createDataFrame([(1,)], "a bigint")
     assert [r.a for r in store.insert_batch("t", rows, 3).collect()] == [1]
     replayed = store.insert_batch("t", spark.createDataFrame([(2,)], "a bigint"), 3)
@@ -54,3 +56,15 @@ def test_a_fresh_reader_finds_the_newest_version(spark):
     reader = TableStore(spark, root)
     assert reader.read("t").count() == 9 and reader.read("u").count() == 7
     assert not reader.exists("v")
+
+
+def test_a_failed_refresh_keeps_the_rows(spark):
+    store = TableStore(spark, new_workspace(spark, "t-tables"))
+    before = store.replace("t", spark.range(3))
+    with pytest.raises(PySparkException, match="made up"):
+        store.replace("t", spark.range(1).select(F.raise_error(F.lit("made up")).cast("bigint").alias("id")))
+    store.replace("u", spark.range(1))
+    assert store.read("t").count() == 3
+    # A table may be replaced from its own rows, and who reads the old ones still can.
+    store.replace("t", store.read("t").where("id > 0"))
+    assert (before.count(), store.read("t").count()) == (3, 2)
