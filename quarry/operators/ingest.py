@@ -112,11 +112,13 @@ def data_lines(lines: DataFrame, headers: DataFrame, datasets=DATASETS, pattern:
     return joined.where((F.col("line_no") > F.col("header_line_no")) & ~F.col("blank"))
 
 
-def split_data_lines(lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, delimiter: str = ",", quote: str = '"') -> DataFrame:
-    """Fields of every data line: path, line_no, fields."""
+def split_data_lines(
+    lines: DataFrame, datasets=DATASETS, pattern: str = DEFAULT_PATTERN, delimiter: str = ",", quote: str = '"', split=csv.split_fields
+) -> DataFrame:
+    """Fields of every data line, as ``split`` finds them: path, line_no, fields."""
     headers = file_headers(lines, datasets, pattern, delimiter, quote)
     d = data_lines(lines, headers, datasets, pattern)
-    return d.select("path", "line_no", csv.split_fields(F.col("text"), delimiter, quote).alias("fields"))
+    return d.select("path", "line_no", split(F.col("text"), delimiter, quote).alias("fields"))
 
 
 def parse_records(
@@ -128,10 +130,12 @@ def parse_records(
     max_field_chars: int | None = MAX_FIELD_CHARS,
     latest_only: bool = True,
     headers: DataFrame | None = None,
+    split=csv.split_fields,
 ) -> DataFrame:
     """Raw records: dataset, path, staged_at, line_no, record (map of kept names to non-empty text).
 
-    ``headers`` (as ``file_headers`` returns them) are looked for in the lines unless given.
+    ``headers`` (as ``file_headers`` returns them) are looked for in the lines unless given; ``split`` finds
+    the fields of a line.
 
     An all-empty line gives an empty map; header-only files give no rows. With ``max_field_chars``
     set, a longer field fails the load, naming its file.
@@ -139,7 +143,7 @@ def parse_records(
     if headers is None:
         headers = file_headers(lines, datasets, pattern, delimiter, quote, latest_only)
     d = data_lines(lines, headers, datasets, pattern)
-    d = d.withColumn("fields", csv.split_fields(F.col("text"), delimiter, quote))
+    d = d.withColumn("fields", split(F.col("text"), delimiter, quote))
     record = csv.zip_record(F.col("names"), F.col("positions"), F.col("fields"))
     if max_field_chars is not None:
         # Checked once per line, around the record (not inside its per-key lookups).

@@ -30,13 +30,13 @@ def file_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    """CSV fields of every data line."""
-    return ingest.split_data_lines(_lines(spark, source_dir))
+    """CSV fields of every data line; text behind a closing quote belongs to its field."""
+    return ingest.split_data_lines(_lines(spark, source_dir), split=csv.split_lenient)
 
 
 def record_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every non-empty key/value pair of every staged record of both datasets."""
-    return ingest.record_fields(ingest.parse_records(_lines(spark, source_dir)))
+    """Every non-empty key/value pair of every staged record of both datasets, with fields as ``split_fields`` has them."""
+    return ingest.record_fields(ingest.parse_records(_lines(spark, source_dir), split=csv.split_lenient))
 
 
 # Above every line number: a length times this, less the line number, orders by length, then by line.
@@ -52,7 +52,7 @@ def field_size_check(spark: SparkSession, source_dir: str, max_field_chars: int
         (F.col("line_no") >= F.col("header_line_no")) & ~F.col("blank")
     )
     text = F.when(F.col("line_no") == F.col("header_line_no"), csv.strip_byte_order_mark(F.col("text"))).otherwise(F.col("text"))
-    sized = joined.select("path", "line_no", csv.longest_field(csv.split_fields(text)).alias("chars"))
+    sized = joined.select("path", "line_no", csv.longest_field(csv.split_lenient(text)).alias("chars"))
     # In a filter, so the limit holds whichever columns are read.
     too_long = F.raise_error(F.concat(F.lit(f"field longer than {max_field_chars} characters in "), F.col("path")))
     sized = sized.where(F.when(F.col("chars") > max_field_chars, too_long.cast("boolean")).otherwise(F.lit(True)))
@@ -97,7 +97,7 @@ KNOWN_KEYS = {"insurance": typed.POLICY_KEYS, "steam": typed.GAME_KEYS}
 
 def unused_record_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record keys no typed table reads, with the number of records and files holding them."""
-    pairs = ingest.record_fields(ingest.parse_records(_lines(spark, source_dir)))
+    pairs = record_fields(spark, source_dir)
     known = None
     for dataset, keys in KNOWN_KEYS.items():
         test = (F.col("dataset") == dataset) & F.col("key").isin(keys)

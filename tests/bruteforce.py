@@ -9,8 +9,28 @@ import pyarrow.parquet as pq
 BOM = "\ufeff"
 
 
+def split_lenient(line: str) -> list[str]:
+    """Character-by-character split in which text behind a closing quote belongs to its field."""
+    fields, quoted, at = [""], False, 0
+    while at < len(line):
+        char = line[at]
+        if quoted and line.startswith('""', at):
+            fields[-1] += '"'
+            at += 1
+        elif quoted and char == '"':
+            quoted = False
+        elif not quoted and char == ",":
+            fields.append("")
+        elif not quoted and char == '"' and (at == 0 or line[at - 1] == ",") and not fields[-1]:
+            quoted = True
+        else:
+            fields[-1] += char
+        at += 1
+    return fields
+
+
 def split(line: str, d: str = ",", q: str = '"') -> list[str]:
-    """Character-by-character split: a quote opens a field only as its first character."""
+    """Character-by-character split: a quote opens a field only as its first character, and closes it only before its end."""
     fields, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == q:
@@ -68,7 +88,7 @@ def read_uploads(stage_lines_path: str, latest_only: bool = True):
     return {k: sorted(v) for k, v in uploads.items()}
 
 
-def parse_upload(lines):
+def parse_upload(lines, split=split):
     """(header_line_no, names, [(line_no, fields, record)]) of one upload, or None without header."""
     header = None
     rows = []

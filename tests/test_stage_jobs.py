@@ -8,14 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarry.plans import stage_reports
-from tests.bruteforce import parse_upload, read_uploads
+from tests.bruteforce import parse_upload, read_uploads, split_lenient
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 def _expected(data_root, folder):
     uploads = read_uploads(f"{data_root}/{folder}/stage_lines.parquet")
-    return {k: parse_upload(v) for k, v in uploads.items()}
+    return {k: parse_upload(v, split_lenient) for k, v in uploads.items()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -44,7 +44,7 @@ def test_record_fields(spark, data_root, folder):
 def test_field_size_check(spark, data_root):
     want = {}
     for (p, _), lines in read_uploads(f"{data_root}/sf0.001/stage_lines.parquet").items():
-        parsed = parse_upload(lines)
+        parsed = parse_upload(lines, split_lenient)
         if not parsed:
             continue
         best = (len(max(parsed[1], key=len, default="")), parsed[0])
@@ -135,3 +135,16 @@ def test_header_is_the_first_line_with_text(spark):
         "path", "line_no", "cast(staged_at as timestamp) as staged_at", "line"
     )
     assert {(r.path, r.header_line_no) for r in ingest.upload_stats(lines).collect()} == {("insurance/a.csv", 3), ("insurance/b.csv", 1), ("insurance/c.csv", None), ("insurance/d.csv", 2)}
+
+
+def test_text_behind_a_closing_quote(spark, tmp_path):
+    # A made-up upload.
+    text = ["id,odd,name", '1,"x"y,z', '2,"x"y"z,w', '3,"a""b",c']
+    rows = [("steam/2024/01/01/a.csv.gz", i + 1, line) for i, line in enumerate(text)]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    lines.withColumn("staged_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{tmp_path}/stage_lines.parquet")
+    fields = {r.line_no: r.fields for r in stage_reports.split_fields(spark, str(tmp_path)).collect()}
+    assert fields == {2: ["1", "xy", "z"], 3: ["2", 'xy"z', "w"], 4: ["3", 'a"b', "c"]}
+    assert {(r.line_no, r.value) for r in stage_reports.record_fields(spark, str(tmp_path)).collect() if r.key == "ODD"} == {(2, "xy"), (3, 'xy"z'), (4, 'a"b')}
+    assert [(r.max_field_chars, r.longest_line_no) for r in stage_reports.field_size_check(spark, str(tmp_path)).collect()] == [(4, 1)]
+    assert [(r.key, r.n_records) for r in stage_reports.unused_record_keys(spark, str(tmp_path)).collect()] == [("ODD", 3)]
