@@ -83,17 +83,19 @@ def file_headers(
     delimiter: str = ",",
     quote: str = '"',
     latest_only: bool = True,
+    uploads: DataFrame | None = None,
 ) -> DataFrame:
     """Header of every file a load reads: path, staged_at, header_line_no, names, positions.
 
     ``names`` are the upper-cased header fields; ``positions`` are those that build records (the
     last occurrence of each name). Header-less (all blank) files are left out. With
-    ``latest_only`` false every upload of a path is kept, each read by its own header.
+    ``latest_only`` false every upload of a path is kept, each read by its own header. ``uploads``
+    (rows of ``upload_stats``) names the uploads to read instead.
     """
     matching = lines.where(matches_dataset(datasets, pattern))
-    files = upload_stats(matching).select("path", "staged_at", "header_line_no")
-    if latest_only:
-        files = latest_uploads(files)
+    files = upload_stats(matching) if uploads is None else uploads
+    if latest_only and uploads is None:
+        files = latest_uploads(files.select("path", "staged_at", "header_line_no"))
     names = csv.header_names(F.col("header_text"), delimiter, quote)
     return (
         with_header_text(matching, files.select("path", "staged_at", "header_line_no"))

@@ -68,19 +68,19 @@ INSURANCE_SUMMARIES = {
 }
 
 
-def charge_summaries(clean: DataFrame) -> DataFrame:
+def charge_summaries(clean: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """All three insurance summaries in one pass: summary, group_key, min_charges, max_charges.
 
     Each clean row is tagged with every summary it belongs to and the tagged rows are aggregated
     once, so the clean table is scanned once instead of three times. ``group_key`` is the region
-    text, or the age as integer text.
+    text, or the age as integer text. With ``per``, the summaries are made for each value of those columns.
     """
     tags = []
     for label, (_, key, keep) in INSURANCE_SUMMARIES.items():
         tag = F.struct(F.lit(label).alias("summary"), F.col(key).cast("string").alias("group_key"))
         tags.append(tag if keep is None else F.when(keep(), tag))
-    tagged = clean.select(F.inline(F.filter(F.array(*tags), lambda t: t.isNotNull())), "charges")
-    return charge_range(tagged, ["summary", "group_key"])
+    tagged = clean.select(F.inline(F.filter(F.array(*tags), lambda t: t.isNotNull())), "charges", *per)
+    return charge_range(tagged, [*per, "summary", "group_key"])
 
 
 def split_summary(combined: DataFrame, label: str) -> DataFrame:

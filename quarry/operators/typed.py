@@ -42,19 +42,19 @@ POLICY_KEYS = [n.upper() for n, _ in POLICY_COLUMNS]
 GAME_KEYS = [n.upper() for n, _ in GAME_COLUMNS]
 
 
-def type_policies(text: DataFrame) -> DataFrame:
-    """Cast the seven insurance text columns; other columns are not carried."""
-    return text.select(typed_projection(POLICY_COLUMNS, {n: F.col(n) for n, _ in POLICY_COLUMNS}))
+def type_policies(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast the seven insurance text columns; of the others only those of ``keep`` are carried."""
+    return text.select(*keep, *typed_projection(POLICY_COLUMNS, {n: F.col(n) for n, _ in POLICY_COLUMNS}))
 
 
-def type_games(text: DataFrame) -> DataFrame:
-    """Cast the eleven game text columns, one typed row per input row."""
-    return text.select(typed_projection(GAME_COLUMNS, {n: F.col(n) for n, _ in GAME_COLUMNS}))
+def type_games(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast the eleven game text columns, one typed row per input row; ``keep`` names others to carry."""
+    return text.select(*keep, *typed_projection(GAME_COLUMNS, {n: F.col(n) for n, _ in GAME_COLUMNS}))
 
 
-def policy_text(records: DataFrame) -> DataFrame:
-    """Insurance text columns looked up in raw records by their upper-case keys."""
-    return records.select(*[F.try_element_at("record", F.lit(n.upper())).alias(n) for n, _ in POLICY_COLUMNS])
+def policy_text(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Insurance text columns looked up in raw records by their upper-case keys, behind the columns to ``keep``."""
+    return records.select(*keep, *[F.try_element_at("record", F.lit(n.upper())).alias(n) for n, _ in POLICY_COLUMNS])
 
 
 def game_text(records: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_charges(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("charges").isNotNull())
 
 
-def charged_policies(text: DataFrame) -> DataFrame:
+def charged_policies(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed policies that carry a charge, repeated rows included, for minima and maxima.
 
     Every number of a charged row is checked in a filter, so bad text fails a report even where the
@@ -81,7 +81,7 @@ def charged_policies(text: DataFrame) -> DataFrame:
     charged = text.where(F.col("charges").isNotNull())
     for check in checks:
         charged = charged.where(check.otherwise(F.lit(True)))
-    return type_policies(charged)
+    return type_policies(charged, keep)
 
 
 def clean_policies(typed: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ def game_cast_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- equivalent SQL (DuckDB dialect) over the source table game_records ---------------------------
 # Each statement states what the job of the same name returns; tests compare the two.
-_TYPED_GAMES = """
+TYPED_GAMES = """
 WITH typed AS (
   SELECT CAST(CAST(id AS DECIMAL(38,0)) AS BIGINT) AS id, name,
          CAST(CAST(year AS DECIMAL(38,0)) AS BIGINT) AS year,
@@ -205,30 +205,30 @@ WITH typed AS (
          CAST(extra_content_length AS DECIMAL(20,15)) AS extra_content_length, tags
   FROM game_records)
 """
-GAMES_TYPED_SQL = _TYPED_GAMES + "SELECT * FROM typed"
-DISTINCT_GAMES_SQL = _TYPED_GAMES + "SELECT DISTINCT * FROM typed"
-RATINGS_BY_YEAR_SQL = _TYPED_GAMES + (
+GAMES_TYPED_SQL = TYPED_GAMES + "SELECT * FROM typed"
+DISTINCT_GAMES_SQL = TYPED_GAMES + "SELECT DISTINCT * FROM typed"
+RATINGS_BY_YEAR_SQL = TYPED_GAMES + (
     "SELECT year, max(metacritic_rating) AS max_mr, max(reviewer_rating) AS max_rr FROM typed GROUP BY year"
 )
-PLAY_TIMES_BY_YEAR_SQL = _TYPED_GAMES + (
+PLAY_TIMES_BY_YEAR_SQL = TYPED_GAMES + (
     "SELECT year, max(to_beat_main) AS max_main, max(to_beat_extra) AS max_extra, "
     "max(to_beat_completionist) AS max_completionist FROM typed GROUP BY year"
 )
-POSITIVITY_RANGE_BY_YEAR_SQL = _TYPED_GAMES + (
+POSITIVITY_RANGE_BY_YEAR_SQL = TYPED_GAMES + (
     "SELECT year, min(positivity_ratio) AS min_positivity, max(positivity_ratio) AS max_positivity FROM typed GROUP BY year"
 )
-RATING_RANGE_BY_YEAR_SQL = _TYPED_GAMES + (
+RATING_RANGE_BY_YEAR_SQL = TYPED_GAMES + (
     "SELECT year, min(metacritic_rating) AS min_mr, max(metacritic_rating) AS max_mr, "
     "min(reviewer_rating) AS min_rr, max(reviewer_rating) AS max_rr FROM typed GROUP BY year"
 )
-GAMES_PER_YEAR_SQL = _TYPED_GAMES + "SELECT year, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM typed GROUP BY year"
-REPEATED_GAME_IDS_SQL = _TYPED_GAMES + """,
+GAMES_PER_YEAR_SQL = TYPED_GAMES + "SELECT year, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM typed GROUP BY year"
+REPEATED_GAME_IDS_SQL = TYPED_GAMES + """,
 versions AS (SELECT id, reviewer_rating, count(*) AS n FROM typed
              GROUP BY id, name, year, metacritic_rating, reviewer_rating, positivity_ratio, to_beat_main,
                       to_beat_extra, to_beat_completionist, extra_content_length, tags)
 SELECT id, sum(n) AS n_rows, count(*) AS n_versions, min(reviewer_rating) AS min_rr, max(reviewer_rating) AS max_rr
 FROM versions GROUP BY id HAVING count(*) > 1"""
-GAMES_NONEMPTY_GATE_SQL = _TYPED_GAMES + """
+GAMES_NONEMPTY_GATE_SQL = TYPED_GAMES + """
 SELECT 'games_typed' AS table_name, count(*) AS row_count FROM typed
 UNION ALL SELECT 'ratings_by_year', count(DISTINCT coalesce(CAST(year AS VARCHAR), 'null-year')) FROM typed"""
 _BAD = (
