@@ -2,15 +2,17 @@
 
 Blocks of text that a page's template treats alike share their path of tags from the root. Text length and
 punctuation are summed per path; their ratios per block are smoothed along the page, fused into one score
-and compared with the spread of the scores. The paths above it mark the content. The article is then read
+and compared with the best of the page. Paths that come near it mark the content. The article is then read
 from the element that holds all of that content, so that its headings and short paragraphs stay.
+Names such as class="related" are only a hint: they keep a region from marking content, and let it go from the
+article if its paths do not read like content. A name that the article itself bears says nothing.
 (After Wu et al., "Web News Extraction via Path Ratios", 2013.)
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,16 +32,19 @@ INLINE = frozenset(
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset(
     "script style noscript template head title svg math iframe object canvas audio video map select option textarea "
-    "button form nav footer aside menu dialog".split()
+    "button nav footer aside menu dialog".split()
 )
-#: Words in class, id or role that mark such elements too.
-SKIPPED_NAMES = frozenset(
+#: Elements whose class, id or role may hint at what they hold. Paragraphs and headings are named after their topic.
+REGIONS = frozenset("div section ul ol dl table form header figure".split())
+#: Words in such names that hint at text beside the article.
+HINTS = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notification alert popup modal overlay dialog newsletter subscribe subscription signup login "
-    "sidebar rail widget widgets related recommended recommendations trending share sharing social comment comments "
-    "commentlist disqus replies respond breadcrumb breadcrumbs menu navbar nav navigation topbar toolbar masthead "
-    "footer pagination pager search contentinfo complementary".split()
+    "sidebar rail widget widgets related recommended recommendations trending share sharing social breadcrumb breadcrumbs menu navbar nav navigation topbar toolbar masthead "
+    "footer pagination pager search contentinfo complementary form".split()
 )
+#: Words in names of reader comments, which read like an article.
+COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
 #: End tags that may be left out: an opening tag that closes an open one of these, up to the given parents.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -49,8 +54,10 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Share of the content text that an article or main element must hold to be taken for the article.
-LEAST_NAMED = 0.3
+#: Share of the content's scores that an article or main element must hold to be taken for the article.
+LEAST_NAMED = 0.8
+#: Share of the best score that marks content.
+LEAST_SCORE = 0.5
 #: Shorter text without a sentence mark is a label.
 LABEL_CHARS = 40
 
@@ -64,6 +71,7 @@ class Element:
     parent: Element | None = None
     skipped: bool = False
     path: str = ""
+    hint: str = ""
 
 
 @dataclass
@@ -113,7 +121,7 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        skipped = tag in SKIPPED or self._is_marked(tag, values)
+        skipped = tag in SKIPPED or "hidden" in values or values.get("aria-hidden") == "true"
         if tag in INLINE and not skipped:
             return
         if tag not in INLINE:
@@ -123,15 +131,12 @@ class BlockParser(HTMLParser):
         if tag == "header" and not any(e.tag in ("article", "main") for e in self._ancestors()):
             skipped = True
         parent = self.open
-        self._enter(Element(tag, parent, skipped or parent.skipped, f"{parent.path}/{tag}"))
+        self._enter(Element(tag, parent, skipped or parent.skipped, f"{parent.path}/{tag}", self._hint(tag, values)))
 
-    def _is_marked(self, tag: str, values: dict[str, str]) -> bool:
-        if tag in ("html", "body", "main", "article"):
-            return False
-        if "hidden" in values or values.get("aria-hidden") == "true":
-            return True
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower()
-        return not SKIPPED_NAMES.isdisjoint(_NAMES.findall(names))
+    def _hint(self, tag: str, values: dict[str, str]) -> str:
+        """The names of a region, if one of their words hints at text beside the article."""
+        names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))]).lower()
+        return names if tag in REGIONS and not (HINTS | COMMENTS).isdisjoint(_NAMES.findall(names)) else ""
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -154,7 +159,7 @@ def path_scores(blocks: list[tuple[Block, str]]) -> tuple[np.ndarray, np.ndarray
         count[path] += 1
     ratio = {path: length[path] / n * (1 + marks[path] / n) for path, n in count.items()}
     raw = np.array([ratio[block.element.path] for block, _ in blocks])
-    kernel = np.exp(-(np.arange(-1, 2) ** 2) / 2)
+    kernel = np.exp(-1.5 * np.arange(-1, 2) ** 2)
     return raw, np.convolve(np.pad(raw, 1, mode="edge"), kernel / kernel.sum(), mode="valid") * (raw > 0)
 
 
@@ -164,23 +169,43 @@ def _is_within(element: Element | None, outer: Element) -> bool:
     return element is not None
 
 
-def _article(blocks: list[tuple[Block, str]], content: np.ndarray, core: np.ndarray) -> Element:
-    """An article or main element with enough of the content, else the smallest element around all of the core.
+def _around(element: Element | None):
+    """The element and all that it lies in."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def telling_hints(blocks: list[tuple[Block, str]]) -> set[str]:
+    """Hints that tell regions beside the article from the rest of this page.
+
+    One that is borne by the main heading, or else by a main or article element, says nothing; on a page without
+    these, one that most of the text bears.
+    """
+    total: Counter[str] = Counter()
+    bears: dict[str, Counter[str]] = defaultdict(Counter)
+    for block, text in blocks:
+        around = list(_around(block.element))
+        for tag in {e.tag for e in around} & {"h1", "main", "article"} | {""}:
+            total[tag] += len(text)
+            bears[tag].update(dict.fromkeys({e.hint for e in around if e.hint}, len(text)))
+    tag = next(tag for tag in ("h1", "main", "article", "") if total[tag])
+    return {hint for hint in bears[""] if 2 * bears[tag][hint] <= total[tag]}
+
+
+def _article(blocks: list[tuple[Block, str]], scores: np.ndarray, core: np.ndarray) -> Element:
+    """The smallest element around all of the core, or an article or main element with most of it.
 
-    ``core`` marks what is content by its own path, not only by its neighbours'. A block of text is never
-    the article by itself: its heading stands beside it.
+    A block of text is never the article by itself: its heading stands beside it.
     """
-    held: dict[Element, int] = defaultdict(int)
+    held: dict[Element, float] = defaultdict(float)
     cores: dict[Element, int] = defaultdict(int)
-    for (block, text), chosen, sure in zip(blocks, content, core, strict=True):
-        element = block.element if chosen or sure else None
-        while element is not None:
-            held[element] += len(text) * bool(chosen)
-            cores[element] += bool(sure)
-            element = element.parent
-    total = max(held.values())
-    named = [e for e in held if e.tag in ("article", "main") and held[e] >= total * LEAST_NAMED]
-    if named:
+    for at in np.flatnonzero(core):
+        for element in _around(blocks[at][0].element):
+            held[element] += scores[at]
+            cores[element] += 1
+    least = LEAST_NAMED * max(held.values())
+    if named := [e for e in held if e.tag in ("article", "main") and held[e] >= least]:
         return max(named, key=lambda e: (held[e], e.tag == "article", len(e.path)))
     around = max((e for e in cores if cores[e] == core.sum()), key=lambda e: len(e.path))
     is_text = all(block.element is around for block, _ in blocks if _is_within(block.element, around))
@@ -196,12 +221,23 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     raw, scores = path_scores(blocks)
-    least = min(scores.std(), scores.max())
-    core = raw >= least
-    # A short label elsewhere, such as "Imprint", may share the path of the content.
-    told = core & np.array([len(text) >= LABEL_CHARS or bool(_SENTENCE.search(text)) for _, text in blocks])
-    article = _article(blocks, scores >= least, told if told.any() else core)
-    return "\n".join(text for block, text in blocks if _is_within(block.element, article))
+    telling = telling_hints(blocks)
+    regions = [[e for e in _around(block.element) if e.hint in telling] for block, _ in blocks]
+    beside = np.array([bool(within) for within in regions])
+    if not beside.all():
+        raw[~beside], scores = path_scores([block for block, is_beside in zip(blocks, beside, strict=True) if not is_beside])
+    core = raw >= LEAST_SCORE * scores.max()
+    # Neither a hinted region nor a short label elsewhere, such as "Imprint", shows where the content is.
+    plain = core & ~beside
+    told = plain & np.array([len(text) >= LABEL_CHARS or bool(_SENTENCE.search(text)) for _, text in blocks])
+    article = _article(blocks, raw, next((some for some in (told, plain, core) if some.any()), raw >= 0))
+    # Within the article a hinted region stays if one of its paths reads like content, unless it holds comments.
+    content = {e for within, is_core in zip(regions, core, strict=True) for e in within if is_core and COMMENTS.isdisjoint(_NAMES.findall(e.hint))}
+    return "\n".join(
+        text
+        for (block, text), within in zip(blocks, regions, strict=True)
+        if _is_within(block.element, article) and all(e in content or _is_within(article, e) for e in within)
+    )
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:

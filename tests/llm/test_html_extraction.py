@@ -1,6 +1,10 @@
 import os
 import re
 
+import numpy as np
+import pytest
+
+from quarry.llm import html_extraction
 from quarry.llm.html_extraction import main_text, with_main_text
 
 STORY = "The river rose overnight, and by noon the lower fields were under water. Nobody was hurt."
@@ -38,6 +42,37 @@ def test_one_paragraph_outweighs_the_rest():
         assert main_text(f"<body><div><ul>{menu}</ul></div>{html}<div>Imprint</div>") == text
 
 
+#: Invented pages whose elements are named like something beside the article: the page, and its text.
+MISLEADING = [
+    (f'<div class="no-sidebar"><h1>Flood</h1><p>{STORY}</p><p>{STORY}</p></div>', f"Flood\n{STORY}\n{STORY}"),
+    (f'<div class="elementor-widget-container"><h1>Flood</h1><p>{STORY}</p></div>', f"Flood\n{STORY}"),
+    (f'<form action="/"><div><h1>Flood</h1><p>{STORY}</p></div></form>', f"Flood\n{STORY}"),
+    (f'<article><h1>Flood</h1><p>{STORY}</p><p class="social">{STORY}</p></article>', f"Flood\n{STORY}\n{STORY}"),
+    (
+        f'<article><h1>Flood</h1><p>{STORY}</p><section id="search-engines"><h2>Engines</h2><p>{STORY}</p></section></article>',
+        f"Flood\n{STORY}\nEngines\n{STORY}",
+    ),
+]
+BESIDE = "<div>All rights reserved. Contact us.</div>"
+
+
+@pytest.mark.parametrize("html, text", MISLEADING)
+def test_scores_outweigh_names(monkeypatch, html, text):
+    assert main_text(html) == text
+    assert main_text(f"<body><nav>Home</nav>{html}{BESIDE}") == text
+    assert main_text(f'<body><div class="sidebar">{STORY}</div>{html}<div class="comments"><p>{STORY * 9}</p></div>{BESIDE}') == text
+    # The scores make the choice: without them the text beside the article stays.
+    monkeypatch.setattr(html_extraction, "path_scores", lambda blocks: (np.ones(len(blocks)), np.ones(len(blocks))))
+    assert main_text(f"<body><nav>Home</nav>{html}{BESIDE}") != text
+
+
+def test_named_regions_inside_an_article():
+    # An invented page.
+    share = '<div class="share">Share this</div><form>Your name, please</form>'
+    comments = f'<div class="comments"><p>{STORY}</p></div>'
+    assert main_text(f"<article><h1>Flood</h1>{share}<p>{STORY}</p>{comments}</article>") == f"Flood\n{STORY}"
+
+
 def test_odd_pages():
     assert [main_text(h) for h in (None, "", "<", "<p></p>", "<script>x", "<nav>menu</nav>")] == ["", "", "<", "", "", ""]
     assert main_text("just text") == "just text"
