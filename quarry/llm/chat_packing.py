@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_bpe import encoding
+from quarry.llm.byte_bpe import encoder, encoding
 from quarry.llm.storage import stored
 
 #: Tokens in a pack; a longer conversation has a pack of its own.
@@ -154,7 +154,7 @@ class Pack:
 
 def _pack(ranks: str, max_tokens: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, current = encoding(ranks).encode_ordinary, Pack()
+        encode, current = encoder(ranks), Pack()
 
         def tokens(turns: list[dict]) -> list:
             return [[*map(encode, formatted(t["role"], t["text"])), t["role"] == "assistant"] for t in turns]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_bpe import encoding, ranks_path
+from quarry.llm.byte_bpe import encoder, ranks_path
 from quarry.llm.storage import read_table, stored
 
 #: Neighbouring lengths that are summed in one task.
@@ -23,7 +23,7 @@ def length_histogram(docs: DataFrame, path: str, text_col: str = "text") -> Data
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        encode = encoding(path).encode_ordinary
+        encode = encoder(path)
         return pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
 
     return docs.select(n_tokens(docs[text_col]).alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
