@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import read_table
+from quarry.llm.storage import numbered, read_table
 
 WINDOW_WORDS = 13
 #: Text of all windows in one automaton, in bytes, each of which takes some 32 bytes of memory. A larger
@@ -215,8 +215,9 @@ def is_contaminated(hits: Column, least_share: float = 0.05) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold benchmark text; all columns kept."""
-    hits = "_benchmark_hits"
-    return with_benchmark_hits(docs, benchmark, to=hits).filter(~is_contaminated(F.col(hits))).select(*docs.columns)
+    rows, text = numbered(docs, "text")
+    clean = with_benchmark_hits(rows, benchmark, text_col=text).filter(~is_contaminated(F.col("hits")))
+    return clean.select(*rows.columns).toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.patricia import Owner, OwnerTrie, SpillingTrie
-from quarry.llm.storage import read_table, stored
+from quarry.llm.storage import numbered, read_table, stored
 
 DIGEST_BYTES = 32
 COMBINE_BYTES = 32 << 20
@@ -116,16 +116,21 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each distinct text: the one with the smallest id, all columns kept."""
-    key = "_text_digest"
+    """``docs`` with one row of each distinct text: the one with the smallest id, all columns kept.
+
+    Null and empty texts are one text. A text whose rows have no id keeps one of them, as does one whose smallest id
+    is repeated.
+    """
+    names, key = docs.columns, "_text_digest"
+    docs, id_col, text_col = numbered(docs, id_col, text_col)
     owners = stored(text_owners(docs, id_col, text_col), "text-owners")
     owners = owners.select(F.col("digest").alias(key), F.col("keep_id").alias("_keep_id"), F.col("ties").alias("_ties"))
     marked = docs.withColumn(key, F.unhex(F.sha2(normalised(docs[text_col]), 256))).join(owners, key)
     marked = marked.filter(F.col(id_col).eqNullSafe(F.col("_keep_id")))
     if owners.filter("_ties > 1").isEmpty():
-        return marked.select(*docs.columns)
+        return marked.select(*docs.columns).toDF(*names)
     repeated = marked.filter("_ties > 1").dropDuplicates([key])
-    return marked.filter("_ties = 1").unionByName(repeated).select(*docs.columns)
+    return marked.filter("_ties = 1").unionByName(repeated).select(*docs.columns).toDF(*names)
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:

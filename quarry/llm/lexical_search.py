@@ -109,6 +109,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.searchsorted(text, np.arange(len(lengths) + 1))
             size = np.diff(np.r_[0, np.cumsum(entries)][first])
             known = pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(lengths, pa.int64())], names=["id", "text", "n"])
+            # Copied, so that a document on its way into a block does not keep its whole batch in memory.
+            known = known.take(pa.array(np.arange(len(lengths))))
             for at in np.flatnonzero(size):
                 n_rows = min(MAX_ROWS, SPARSITY << int(size[at] - 1).bit_length())
                 block = blocks.setdefault(n_rows, _Block(n_rows))

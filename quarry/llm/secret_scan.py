@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import read_table
+from quarry.llm.storage import numbered, read_table
 
 #: Characters between the starts of parts that may belong to one credential.
 SCOPE = 500
@@ -81,9 +81,11 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", to: str = "secret
         "_found",
         F.transform("_found", lambda s: F.struct(s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end"))),
     )
-    kept = [c for c in docs.columns if c != to]
-    rows = docs.withColumns({"_k1": key[0], "_k2": key[1]}).join(found, ["_k1", "_k2"], "left")
-    return rows.withColumn(to, F.coalesce("_found", F.array().cast(found.schema["_found"].dataType))).select(*kept, to)
+    rows, text = numbered(docs, text_col)
+    marked = rows.withColumns({f"_k{n}": F.xxhash64(F.lit(n), text) for n in (1, 2)}).join(found, ["_k1", "_k2"], "left")
+    spans = F.coalesce("_found", F.array().cast(found.schema["_found"].dataType))
+    kept = [(new, name) for new, name in zip(rows.columns, docs.columns) if name != to]
+    return marked.select(*(F.col(new).alias(name) for new, name in kept), spans.alias(to))
 
 
 def _of_kind(spans: Column, *kinds: str) -> Column:

@@ -115,7 +115,10 @@ def with_decoded_text(docs: DataFrame, path: str, ids_col: str = "token_ids", to
 
 
 def encode_corpus(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with token_ids, n_tokens and the text decoded from the ids, to prove the round trip."""
+    """``docs`` with token_ids, n_tokens and the text decoded from the ids, to prove the round trip.
+
+    Null and empty texts have no tokens. Columns that have one of the new names are replaced.
+    """
     coded = with_decoded_text(with_token_ids(docs, path), path)
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.storage import read_table, stored
+from quarry.llm.storage import numbered, read_table, stored
 
 #: The widest distance that halves with at most one differing bit can cover.
 MAX_DISTANCE = 3
@@ -241,6 +241,8 @@ def drop_near_copies(
     A row without an id stays only if no row of its group has one. Of rows that share the smallest id, one
     with the smallest fingerprint stays.
     """
+    names = docs.columns
+    docs, id_col, text_col = numbered(docs, id_col, text_col)
     rows, labelled = _linked(docs, words, distance, id_col, text_col)
     first = F.min(F.struct(F.col("low_id").isNull().alias("no_id"), "low_id", "fingerprint")).alias("first")
     kept = labelled.groupBy("root").agg(first).select(
@@ -249,12 +251,12 @@ def drop_near_copies(
     # Both grow with the corpus: a sort-merge join at every size, never a broadcast.
     kept = stored(kept, "kept-documents").hint("merge")
     if rows.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
-        return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi")
+        return docs.join(kept, docs[id_col] == kept["_kept_id"], "left_semi").toDF(*names)
     # An id does not tell these rows apart; a fingerprint belongs to one group only.
     marked = with_fingerprints(docs, words, text_col, to="_fingerprint")
     marked = marked.join(kept, marked["_fingerprint"] == kept["_kept_fingerprint"])
     marked = marked.filter(F.col(id_col).eqNullSafe(F.col("_kept_id")))
-    return marked.dropDuplicates(["_fingerprint"]).select(*docs.columns)
+    return marked.dropDuplicates(["_fingerprint"]).select(*docs.columns).toDF(*names)
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

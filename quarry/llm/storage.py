@@ -20,3 +20,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_workspace(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, *names: str) -> tuple[DataFrame, ...]:
+    """``docs`` with numbers for column names, which no helper column can clash with, and the new ``names``.
+
+    ``toDF(*docs.columns)`` gives the columns their names back.
+    """
+    new = [f"column {at}" for at in range(len(docs.columns))]
+    return docs.toDF(*new), *(new[docs.columns.index(name)] for name in names)

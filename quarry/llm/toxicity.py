@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import read_table, stored
+from quarry.llm.storage import numbered, read_table, stored
 
 #: Labelled texts to learn from at most; beyond it a share of them is taken by a hash of the id.
 MAX_EXAMPLES = 20_000
@@ -222,9 +222,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MA
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those whose score reaches the threshold; all columns kept."""
+    """``docs`` without those whose score reaches the threshold; all columns kept.
+
+    Null texts are scored as empty ones; repeated rows are scored alike.
+    """
     model = fit(labelled_examples(docs, labels))
-    return model.score(docs, to="_toxicity").filter(F.col("_toxicity") < threshold).select(*docs.columns)
+    rows, text = numbered(docs, "text")
+    kept = model.score(rows, text, to="_toxicity").filter(F.col("_toxicity") < threshold)
+    return kept.select(*rows.columns).toDF(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
