@@ -24,7 +24,7 @@ from quarry.llm.storage import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of distinct chunks that a worker keeps; beyond them it starts a new table.
-TABLE_CHARS = 16 << 20
+TABLE_CHARS = 5 << 20
 #: Characters of text whose new chunks are segmented in one call, which has a high fixed cost.
 GROUP_CHARS = 1 << 20
 
