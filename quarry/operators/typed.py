@@ -57,9 +57,9 @@ def policy_text(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return records.select(*keep, *[F.try_element_at("record", F.lit(n.upper())).alias(n) for n, _ in POLICY_COLUMNS])
 
 
-def game_text(records: DataFrame) -> DataFrame:
-    """Game text columns looked up in raw records by their upper-case keys."""
-    return records.select(*[F.try_element_at("record", F.lit(n.upper())).alias(n) for n, _ in GAME_COLUMNS])
+def game_text(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Game text columns looked up in raw records by their upper-case keys, behind the columns to ``keep``."""
+    return records.select(*keep, *[F.try_element_at("record", F.lit(n.upper())).alias(n) for n, _ in GAME_COLUMNS])
 
 
 def with_charges(typed: DataFrame) -> DataFrame:

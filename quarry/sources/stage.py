@@ -4,8 +4,8 @@ A stage holds one folder per dataset (``insurance/``, ``steam/``), each with gzi
 work on a line table with columns ``path`` (relative to the stage, first segment the dataset),
 ``staged_at`` (when that upload landed), ``line_no`` (1-based position in the upload) and ``line``
 (text without its ``\\n``). Such a table can come from a catalog (``read_line_table``) or from the
-files themselves (``read_stage_files``). ``stage_csv`` writes a dataset into a stage, ``stage_file``
-uploads files that exist already.
+files themselves (``read_stage_files``). ``stage_csv`` writes a dataset into a stage; ``stage_file`` and
+``stage_files`` upload files that exist already.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import ensure_parallelism, join_side_table
@@ -28,6 +28,8 @@ _SCHEME = "(?:file:/*(?=/))?"
 
 # Folders that stage_csv writes.
 WRITTEN = "staged-[0-9]+-[0-9a-f]{8}"
+# Folders that stage_files writes: the time in microseconds, and a random part.
+UPLOADED = "uploaded-([0-9]+)-[0-9a-f]{8}"
 
 # Largest field the loader accepts, in characters; a longer field fails the load.
 MAX_FIELD_CHARS = 16_777_216
@@ -67,46 +69,89 @@ def current_staging(spark: SparkSession, stage_root: str, dataset: str) -> str |
     return f"{stage_root.rstrip('/')}/{dataset}/{names[-1]}" if names else None
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """Numbered lines of text files: file, staged_at (its modification time), line_no, line.
+
+    ``files`` comes from Spark's text reader. Line numbers are exact even when a large plain file is split over several
+    tasks: each split's line count is summed over the splits before it, a per-split table (one row per file
+    block) that is checkpointed and joined back, broadcast only when measured small, so the lines themselves are
+    never shuffled for it.
+    """
+    scan = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("staged_at"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.col("value").alias("line"),
+    )
+    splits = scan.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    numbered = join_side_table(scan, splits.select("file", "block", "first_rid", "lines_before"), ["file", "block"])
+    line_no = F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1
+    return numbered.select("file", "staged_at", line_no.alias("line_no"), "line")
+
+
+def text_reader(reader):
+    """A batch or stream reader set up for staged files: all folders, lines that end at line feeds only."""
+    return reader.option("recursiveFileLookup", "true").option("lineSep", "\n")
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The part of ``file`` behind a folder, as Spark names files."""
+    java_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    prefix = java_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(java_path).toUri().toString()
+    return F.regexp_replace("file", f"^{_SCHEME}{re.escape(re.sub(_SCHEME, '', prefix))}/", "")
+
+
 def read_stage_files(spark: SparkSession, stage_root: str, dataset: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Read the files of one dataset folder of a stage into a line table.
 
     Every file under ``<stage_root>/<dataset>/`` is read, but for the folders of ``stage_csv`` that a later
-    staging replaced. ``staged_at`` is the file's modification time. Line numbers are exact even when a large plain
-    file is split over several tasks: each split's line count is summed over the splits before it,
-    a per-split table (one row per file block) that is checkpointed and joined back, broadcast
-    only when measured small, so the lines themselves are never shuffled for it.
+    staging replaced. ``staged_at`` is the file's modification time; files of ``stage_files`` have the path and
+    the time of their staging.
     """
     folder = f"{stage_root.rstrip('/')}/{dataset}"
-    # As Spark names the files, so that a folder of the same name further down stays in the path.
-    java_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = java_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(java_path).toUri().toString()
     staging = (current_staging(spark, stage_root, dataset) or "").rsplit("/", 1)[-1]
     written = F.col("path").rlike(f"^{re.escape(dataset)}/{WRITTEN}/")
     current = ~written | F.col("path").startswith(f"{dataset}/{staging}/")
-    scan = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("staged_at"),
-            F.monotonically_increasing_id().alias("rid"),
-            F.col("value").alias("line"),
-        )
-        .withColumn("path", F.concat(F.lit(f"{dataset}/"), F.regexp_replace("file", f"^{_SCHEME}{re.escape(re.sub(_SCHEME, '', prefix))}/", "")))
-        .where(matches_dataset([dataset], pattern) & current)
-    )
-    splits = scan.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    offsets = join_side_table(scan, splits.select("file", "block", "first_rid", "lines_before"), ["file", "block"])
-    return offsets.select(
-        "path",
-        "staged_at",
-        (F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
-        "line",
-    )
+    lines = file_lines(text_reader(spark.read).text(folder))
+    lines = lines.withColumn("path", F.concat(F.lit(f"{dataset}/"), path_below(spark, folder)))
+    upload = f"^{re.escape(dataset)}/{UPLOADED}/file=([^/]*)/[^/]*$"
+    is_upload = F.col("path").rlike(upload)
+    # The name was escaped once as a folder and once as part of an address; neither escapes a plus sign.
+    name = F.replace(F.regexp_extract("path", upload, 2), F.lit("+"), F.lit("%2B"))
+    name = F.url_decode(F.replace(F.url_decode(name), F.lit("+"), F.lit("%2B")))
+    staged_at = F.timestamp_micros(F.regexp_extract("path", upload, 1).try_cast("bigint"))
+    lines = lines.withColumn("staged_at", F.when(is_upload, staged_at).otherwise(F.col("staged_at")))
+    lines = lines.withColumn("path", F.when(is_upload, F.concat(F.lit(f"{dataset}/"), name)).otherwise(F.col("path")))
+    return lines.where(matches_dataset([dataset], pattern) & current).select(*LINE_COLUMNS)
+
+
+def stage_files(spark: SparkSession, source: str, stage_root: str) -> None:
+    """Stage all plain CSV files under ``source``, whose columns nobody needs to know, as gzip files.
+
+    The first folder of a file's path is its dataset. Executors read and compress the files, each in one piece (at most
+    2 GB), and no character changes; a last line without a line feed gets one. Files appear together when all are
+    written, and take the place of earlier ones with the same path.
+    """
+    root, name = stage_root.rstrip("/"), f"{time.time_ns() // 1000}-{uuid.uuid4().hex[:8]}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(source)
+    path = F.url_decode(F.replace(path_below(spark, source), F.lit("+"), F.lit("%2B")))
+    files = files.select(F.col("_metadata.file_path").alias("file"), F.col("content").cast("string").alias("text"))
+    # The writer ends every text with a line feed.
+    unended = F.when(F.endswith("text", F.lit("\n")), F.expr("left(text, length(text) - 1)")).otherwise(F.col("text"))
+    files = files.select(path.alias("path"), unended.alias("text"))
+    rows = files.select(F.substring_index("path", "/", 1).alias("dataset"), F.concat(F.regexp_replace("path", "^[^/]*/", ""), F.lit(".gz")).alias("file"), "text")
+    hidden = f"{root}/.upload-{name}"
+    rows.write.partitionBy("dataset", "file").option("compression", "gzip").text(hidden)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    stage = hadoop.Path(hidden).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in stage.globStatus(hadoop.Path(f"{hidden}/dataset=*")):
+        folder = hadoop.Path(f"{root}/{status.getPath().getName().removeprefix('dataset=')}")
+        stage.mkdirs(folder)
+        if not stage.rename(status.getPath(), hadoop.Path(folder, f"uploaded-{name}")):
+            raise OSError(f"cannot name the staged files in {folder.toString()}")
 
 
 def stage_file(spark: SparkSession, source: str, stage_root: str, dataset: str) -> str:
