@@ -48,6 +48,20 @@ def charge_range(df: DataFrame, keys: list[str]) -> DataFrame:
     return group_min_max(df, keys, "charges", "min_charges", "max_charges")
 
 
+def merged_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The range that spans all charge ranges of a key."""
+    return ranges.groupBy(*keys).agg(F.min("min_charges").alias("min_charges"), F.max("max_charges").alias("max_charges"))
+
+
+def tagged_charges(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each policy once for every insurance summary it belongs to: summary, group_key, charges and ``keep``."""
+    tags = []
+    for label, (_, key, passes) in INSURANCE_SUMMARIES.items():
+        tag = F.struct(F.lit(label).alias("summary"), F.col(key).cast("string").alias("group_key"))
+        tags.append(tag if passes is None else F.when(passes(), tag))
+    return clean.select(F.inline(F.filter(F.array(*tags), lambda t: t.isNotNull())), "charges", *keep)
+
+
 def smoker_charges_by_region(clean: DataFrame) -> DataFrame:
     return charge_range(clean.where(is_smoker()), ["region"])
 
@@ -75,12 +89,7 @@ def charge_summaries(clean: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     once, so the clean table is scanned once instead of three times. ``group_key`` is the region
     text, or the age as integer text. With ``per``, the summaries are made for each value of those columns.
     """
-    tags = []
-    for label, (_, key, keep) in INSURANCE_SUMMARIES.items():
-        tag = F.struct(F.lit(label).alias("summary"), F.col(key).cast("string").alias("group_key"))
-        tags.append(tag if keep is None else F.when(keep(), tag))
-    tagged = clean.select(F.inline(F.filter(F.array(*tags), lambda t: t.isNotNull())), "charges", *per)
-    return charge_range(tagged, [*per, "summary", "group_key"])
+    return charge_range(tagged_charges(clean, per), [*per, "summary", "group_key"])
 
 
 def split_summary(combined: DataFrame, label: str) -> DataFrame:

@@ -10,6 +10,8 @@ from quarry.sources.stage import DEFAULT_PATTERN, matches_dataset, read_line_tab
 from quarry.sources.tables import TableStore
 from quarry.sources.workspace import new_workspace
 
+UPLOAD = ("path", "staged_at")
+
 
 def upload_days(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Insurance uploads with the days on which loads read them: path, staged_at, header_line_no, landed, replaced.
@@ -28,6 +30,23 @@ def upload_days(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     )
 
 
+def upload_ranges(records: DataFrame) -> DataFrame:
+    """The three charge summaries of each upload by itself."""
+    return summaries.charge_summaries(typed.charged_policies(typed.policy_text(records, UPLOAD), UPLOAD), per=UPLOAD)
+
+
+def ranges_on_days(held: DataFrame, days: DataFrame) -> DataFrame:
+    """Extremes on each day (``day``, a day number) of the ranges that hold then: run_date, summary, group_key, min_charges, max_charges.
+
+    A row of ``held`` counts from first_day to before ``behind``.
+    """
+    found = held.select(F.inline(history.blocks(F.col("first_day"), F.col("behind"))), "summary", "group_key", "min_charges", "max_charges")
+    of_blocks = summaries.merged_ranges(found, ["level", "block", "summary", "group_key"])
+    dates = days.select("day", F.inline(history.blocks_of_day(F.col("day"))))
+    on_days = dates.join(of_blocks, ["level", "block"]).withColumn("run_date", F.date_from_unix_date("day"))
+    return summaries.merged_ranges(on_days, ["run_date", "summary", "group_key"])
+
+
 def backfill(store: TableStore, lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Charge summaries for every landing date: run_date, summary, group_key, min_charges, max_charges.
 
@@ -43,14 +62,9 @@ def backfill(store: TableStore, lines: DataFrame, pattern: str = DEFAULT_PATTERN
     records = store.replace("insurance_uploads", ingest.parse_records(lines, ["insurance"], pattern, headers=headers))
 
     upload = ("path", "staged_at")
-    ranges = summaries.charge_summaries(typed.charged_policies(typed.policy_text(records, upload), upload), per=upload)
-    held = ranges.join(read.select(*upload, history.blocks(F.col("landed"), F.col("behind")).alias("blocks")), list(upload))
-    group = ["level", "block", "summary", "group_key"]
-    held = held.select(F.inline("blocks"), "summary", "group_key", "min_charges", "max_charges")
-    of_blocks = held.groupBy(*group).agg(F.min("min_charges").alias("min_charges"), F.max("max_charges").alias("max_charges"))
-    dates = days.select("day", F.inline(history.blocks_of_day(F.col("day"))))
-    found = dates.join(of_blocks, ["level", "block"]).withColumn("run_date", F.date_from_unix_date("day"))
-    return found.groupBy("run_date", "summary", "group_key").agg(F.min("min_charges").alias("min_charges"), F.max("max_charges").alias("max_charges"))
+    ranges = upload_ranges(records)
+    held = ranges.join(read.select(*UPLOAD, F.col("landed").alias("first_day"), "behind"), list(UPLOAD))
+    return ranges_on_days(held, days)
 
 
 def insurance_backfill(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
