@@ -39,6 +39,11 @@ def is_bad_number(text: Column, target: DataType) -> Column:
     return text.isNotNull() & (~text.rlike(NUMERIC_TEXT) | _try_number(text, target).isNull())
 
 
+def number_or_null(text: Column, target: DataType) -> Column:
+    """Text as an integer or decimal type; NULL where ``is_bad_number`` holds."""
+    return F.when(text.rlike(NUMERIC_TEXT), _try_number(text, target))
+
+
 def cast_number(text: Column, target: DataType, name: str) -> Column:
     """Cast text to an integer or decimal type; NULL stays NULL, bad text raises."""
     value = _try_number(text, target)
