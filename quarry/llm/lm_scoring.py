@@ -1,8 +1,9 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the corpus at large.
 
-Two models of words and word pairs, one of the target documents and one of all documents, count every word
-and pair by itself; nothing is left out or merged, whatever the size of the corpus. Counts of the larger
-corpus are scaled to the size of the target, so both models smooth alike. (Moore and Lewis, "Intelligent
+Two bigram models, one of the target documents and one of all documents, give each word's chance after the word
+before it. They count every word and pair by itself; nothing is left out or merged, whatever the size of the corpus.
+Both know the words of the whole corpus, and counts of the larger one are scaled to the size of the target, so both
+models smooth alike. (Moore and Lewis, "Intelligent
 Selection of Language Model Training Data", 2010.)
 
 The counts stay spread over the cluster. Documents are dealt out to blocks of bounded size; each block sends
@@ -25,40 +26,42 @@ from quarry.llm.storage import read_table
 
 #: Text in one block of documents, in bytes.
 BLOCK_BYTES = 16 << 20
-#: Share of a word's loss that comes from the pair it ends; the rest comes from the word alone.
-PAIR_WEIGHT = 0.5
+#: How often a word must have been seen before what followed it counts as much as how frequent each word is.
+PRIOR = 2.0
 
 _WORDS_AT_ONCE = 1 << 20
-_START = 1
+_MARK = 1  # stands before and behind each text
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, for multiplicative hashing
 _PAIR = np.uint64(1)  # the lowest bit of an n-gram's number: set for pairs, clear for words
 _LARGE = 255  # counts from here on do not fit a byte and are sent apart
 
 _COUNTS = "block int, part int, seen binary, seen_large binary, target binary, target_large binary"
 _REQUESTS = f"{_COUNTS}, ngrams binary"
-_TOTALS = ("n_words", "n_target_words", "distinct_words", "distinct_pairs")
+_TOTALS = ("n_words", "n_target_words", "distinct_words")
 _ANSWERS = ", ".join([_COUNTS, *(f"{name} long" for name in _TOTALS)])
 
 
 def _portions(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """Word hashes of consecutive texts; each text begins with a start mark."""
+    """Word hashes of consecutive texts, with a mark before each text and behind the last."""
     held: list[int] = []
     for text in texts:
-        held.append(_START)
+        held.append(_MARK)
         words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
         held += map(xxhash.xxh64_intdigest, words)
         if len(held) > _WORDS_AT_ONCE:
             yield np.array(held, np.uint64)
             held = []
-    yield np.array(held, np.uint64)
+    yield np.array([*held, _MARK], np.uint64)
 
 
 def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all words, then of the pairs that end at them; and for each word, which text it is from."""
+    """Numbers of all words, then of the pairs that end at them; and for each word, which text it is from.
+
+    The mark behind a text is its last word, so a model also knows where texts end.
+    """
     hashes = np.concatenate(list(_portions(texts)))
-    starts = hashes == _START
-    pairs = (hashes[:-1] * _SPREAD + hashes[1:])[~starts[1:]] | _PAIR
-    return np.concatenate([hashes[~starts] & ~_PAIR, pairs]), (np.cumsum(starts) - 1)[~starts]
+    pairs = (hashes[:-1] * _SPREAD + hashes[1:]) | _PAIR
+    return np.concatenate([hashes[1:] & ~_PAIR, pairs]), np.cumsum(hashes[:-1] == _MARK) - 1
 
 
 def _cells(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -124,7 +127,7 @@ def _answer(requests: pa.Table) -> pa.Table:
         np.bincount(at, _counts(requests, name), len(distinct)).astype(np.int64) for name in ("seen", "target")
     )
     words = distinct & _PAIR == 0
-    totals = (seen[words].sum(), target[words].sum(), words.sum(), (~words).sum())
+    totals = (seen[words].sum(), target[words].sum(), words.sum())
     return pa.table(
         {
             "block": requests["block"],
@@ -136,8 +139,22 @@ def _answer(requests: pa.Table) -> pa.Table:
     )
 
 
+def chance(pair, word, before, total, vocabulary):
+    """Chance of a word after another one, from counts of the pair, the word, the one before it and all words.
+
+    Over all words of the vocabulary the chances after one word sum to one.
+    """
+    return (pair + PRIOR * (word + 1) / (total + vocabulary)) / (before + PRIOR)
+
+
+def _in_text(ngrams: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """For each n-gram, how often its text has it."""
+    _, at, n = np.unique(text_of * (ngrams.max(initial=0) + 1) + ngrams, return_inverse=True, return_counts=True)
+    return n[at]
+
+
 def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """Losses of a block's documents in nats per word, null without words.
+    """Losses of a block's documents in nats per word, the end of the text included; null without words.
 
     Both leave out the document's own counts, else the models would know it by heart.
     """
@@ -148,21 +165,26 @@ def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
     seen, target = _counts(answers, "seen"), _counts(answers, "target")
     if len(seen) != len(distinct):
         raise ValueError("the documents changed while they were scored")
-    n_words, n_target_words, distinct_words, distinct_pairs = (pc.sum(answers[name]).as_py() or 0 for name in _TOTALS)
+    n_words, n_target_words, vocabulary = (pc.sum(answers[name]).as_py() or 0 for name in _TOTALS)
 
-    # Each n-gram of a text once, with the number of times that it is there.
-    own, n = np.unique(np.tile(text_of, 2) * len(distinct) + at, return_counts=True)
-    text, ngram = np.divmod(own, max(1, len(distinct)))
-    weight = n * np.where(distinct[ngram] & _PAIR, PAIR_WEIGHT, 1 - PAIR_WEIGHT)
+    words, pairs = np.split(at, 2)
+    own_words, own_pairs = _in_text(words, text_of), _in_text(pairs, text_of)
     length = np.bincount(text_of, minlength=len(docs))
-    smoothed = PAIR_WEIGHT * np.log(max(1, n_target_words + distinct_pairs))
-    smoothed += (1 - PAIR_WEIGHT) * np.log(max(1, n_target_words + distinct_words))
-
-    def loss(counts: np.ndarray) -> np.ndarray:
-        return smoothed - np.bincount(text, weight * np.log(counts + 1), len(docs)) / np.maximum(length, 1)
-
-    target_loss = loss(target[ngram] - n * in_target[text])
-    background_loss = loss((seen[ngram] - n) * (n_target_words / max(1, n_words)))
+    # Before the first word of a text stands the mark that also ends it.
+    before, ends = np.arange(len(words)) - 1, np.cumsum(length) - 1
+    before[ends - length + 1] = ends
+
+    def loss(counts: np.ndarray, is_counted: np.ndarray, scale: np.ndarray, total: np.ndarray) -> np.ndarray:
+        counted, scale = is_counted[text_of], scale[text_of]
+        word = (counts[words] - own_words * counted) * scale
+        pair = (counts[pairs] - own_pairs * counted) * scale
+        chances = chance(pair, word, word[before], total[text_of], vocabulary)
+        return -np.bincount(text_of, np.log(chances), len(docs)) / length
+
+    n_target, n_others = n_target_words - length * in_target, n_words - length
+    scale = n_target / np.maximum(1, n_others)
+    target_loss = loss(target, in_target, np.ones(len(docs)), n_target)
+    background_loss = loss(seen, np.ones(len(docs), bool), scale, n_others * scale)
     losses = {
         "target_loss": target_loss,
         "background_loss": background_loss,
@@ -171,8 +193,8 @@ def _score(rows: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": docs["doc_id"],
-            "n_words": pa.array(length.astype(np.int64)),
-            **{name: pa.array(values, mask=length == 0) for name, values in losses.items()},
+            "n_words": pa.array(length.astype(np.int64) - 1),
+            **{name: pa.array(values, mask=length == 1) for name, values in losses.items()},
         }
     )
 

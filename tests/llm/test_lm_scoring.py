@@ -13,21 +13,26 @@ DOCS = "doc_id long, text string, in_target string, lm string"
 
 
 def exact_losses(texts, targets):
-    """Target and background loss of each text from plain counts of all words and pairs."""
-    grams = []
-    for text in texts:
-        words = (text or "").lower().split()
-        grams.append(Counter([*words, *zip(["", *words], words, strict=False)]))
-    seen, target = sum(grams, Counter()), sum((grams[i] for i in targets), Counter())
-    total, in_target = (sum(n for gram, n in c.items() if isinstance(gram, str)) for c in (seen, target))
-    distinct = {kind: sum(isinstance(gram, kind) for gram in seen) for kind in (str, tuple)}
-    for i, own in enumerate(grams):
-        losses = [0.0, 0.0]
-        for gram, n in own.items():
-            left = target[gram] - n * (i in targets), (seen[gram] - n) * in_target / total
-            for at, count in enumerate(left):
-                losses[at] += n / 2 * math.log((in_target + distinct[type(gram)]) / (count + 1))
-        yield [loss / (sum(own.values()) / 2) for loss in losses] if own else [None, None]
+    """Target and background loss of each text by counting all other texts anew for it."""
+    texts = [["", *(text or "").lower().split(), ""] for text in texts]
+    pairs = [Counter(zip(words, words[1:], strict=False)) for words in texts]
+    vocabulary = {word for words in texts for word in words}
+    for i, own in enumerate(texts):
+        others = [j for j in range(len(texts)) if j != i]
+        models = [sum((pairs[j] for j in chosen), Counter()) for chosen in ([j for j in others if j in targets], others)]
+        scale, losses = models[0].total() / models[1].total(), []
+        for model, by in zip(models, (1, scale), strict=True):
+            words, before = Counter(), Counter()
+            for (first, second), n in model.items():
+                words[second] += n * by
+                before[first] += n * by
+
+            def chance(first, second, model=model, by=by, words=words, before=before):
+                return lm_scoring.chance(model[first, second] * by, words[second], before[first], words.total(), len(vocabulary))
+
+            assert sum(chance(own[-2], word) for word in vocabulary) == pytest.approx(1)
+            losses.append(-sum(math.log(chance(*pair)) for pair in zip(own, own[1:], strict=False)) / (len(own) - 1))
+        yield losses if len(own) > 2 else [None, None]
 
 
 def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
