@@ -52,7 +52,7 @@ def csv_files_stream(files: DataFrame, landing: str, root: str, checkpoint: str,
         if batch_id and not store.exists("landed_files"):
             raise RuntimeError(f"the tables of this stream are not in the session's catalog: {store.database}")
         path = F.regexp_replace(path_below(spark, landing), "^[^/]*/", "")
-        lines = file_lines(batch).withColumn("path", path).where(matches_dataset(DATASETS, pattern))
+        lines = file_lines(batch, path).where(matches_dataset(DATASETS, pattern))
         uploads = ingest.upload_stats(lines).select(*UPLOAD, "header_line_no").checkpoint()
         headers = ingest.file_headers(lines, DATASETS, pattern, uploads=uploads)
         records = append("records", ingest.parse_records(lines, DATASETS, pattern, headers=headers), batch_id)

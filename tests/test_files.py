@@ -42,6 +42,15 @@ def test_staged_files_are_unchanged(spark, tmp_path):
     assert len(times) == 2
 
 
+def test_names_are_worked_out_per_file(spark, tmp_path):
+    _write(tmp_path / "in" / "insurance", POLICIES)
+    stage_files(spark, str(tmp_path / "in"), str(tmp_path / "stage"))
+    lines = read_stage_files(spark, str(tmp_path / "stage"), "insurance")
+    plan = lines.groupBy("path", "staged_at").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Scan text" in plan
+    assert not [step for step in ("UrlCodec", "regexp_replace", "regexp_extract") if step in plan]
+
+
 def test_later_folder_replaces_files(spark, tmp_path):
     _write(tmp_path / "one" / "insurance", POLICIES)
     _write(tmp_path / "one" / "steam", {"g.csv": GAMES})
